@@ -63,19 +63,19 @@ def round_values(df: DataFrame, scale: int | None = TRUSTED_SCALE) -> DataFrame:
     return df.withColumn("value", F.round("value", scale))
 
 
-def trusted_columns(df: DataFrame) -> DataFrame:
-    """The trusted columns in declared order; raw-only columns are dropped."""
-    return df.select(*TRUSTED_COLUMNS)
+def trusted_columns(df: DataFrame, keep=()) -> DataFrame:
+    """The trusted columns in declared order, then any ``keep`` columns; raw-only columns are dropped."""
+    return df.select(*TRUSTED_COLUMNS, *keep)
 
 
-def clean(lines: DataFrame, scale: int | None = TRUSTED_SCALE) -> DataFrame:
-    """Full cleaning of landed lines into trusted readings."""
+def clean(lines: DataFrame, scale: int | None = TRUSTED_SCALE, keep=()) -> DataFrame:
+    """Full cleaning of landed lines into trusted readings (plus ``keep`` columns, such as provenance)."""
     df = drop_header_rows(lines)
     df = cast_types(df)
     df = parse_times(df)
     df = normalize_parameter(df)
     df = round_values(df, scale)
-    return trusted_columns(df)
+    return trusted_columns(df, keep)
 
 
 def stage_rows(lines: DataFrame) -> DataFrame:

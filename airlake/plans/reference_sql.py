@@ -405,3 +405,34 @@ FROM pick WHERE rn = 1"""
 PARQUET_SCAN = _with_trusted("SELECT * FROM trusted")
 CATALOG_TRUSTED_TABLE = COUNT_BY_PARAMETER
 PARAMETER_EXPORT_JSON = _with_trusted("SELECT 'pm25' AS parameter, count(*) AS count FROM pm25")
+RAW_TO_TRUSTED = PARQUET_SCAN
+JDBC_ROUND_TRIP = "SELECT * FROM measurements"
+CSV_SCAN_RECURSIVE = f"""WITH {STAGED_CTES}
+SELECT location_id, location_name, parameter, value, unit, datetimeUtc, datetimeLocal, timezone, latitude,
+       longitude, country_iso, isMobile, isMonitor, owner_name, provider
+FROM latest_export"""
+CSV_STAGE_TABLE = f"WITH {STAGED_CTES}\nSELECT * FROM staged"
+UNION_RAW_LAYOUTS = f"""WITH {TRUSTED_CTES}
+SELECT location_id, location_name, parameter, value, unit, datetimeUtc, datetimeLocal, timezone, latitude,
+       longitude, country_iso, isMobile, isMonitor, owner_name, provider
+FROM latest"""
+INCREMENTAL_INGEST = """
+SELECT l.location_id, l.location_name, l.parameter, l.value, l.unit, l.datetimeUtc, l.datetimeLocal, l.timezone,
+       l.latitude, l.longitude, l.country_iso, l.isMobile, l.isMonitor, l.owner_name, l.provider, l.file_path,
+       l.landed_at
+FROM raw_readings l
+JOIN (SELECT file_path, max(landed_at) AS landed_at FROM raw_readings GROUP BY file_path) m
+  ON l.file_path = m.file_path AND l.landed_at = m.landed_at"""
+RAW_LANDING_DATED = """
+WITH uploads AS (
+    SELECT file_path, landed_at, count(*) AS line_count FROM raw_readings GROUP BY 1, 2
+    UNION ALL
+    SELECT file_path, landed_at, count(*) AS line_count FROM sensor_logs GROUP BY 1, 2
+),
+named AS (
+    SELECT timezone('UTC', landed_at)::DATE AS ingest_date, regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+           landed_at, line_count
+    FROM uploads
+)
+SELECT ingest_date, file_name, landed_at, line_count FROM named
+QUALIFY row_number() OVER (PARTITION BY ingest_date, file_name ORDER BY landed_at DESC) = 1"""

@@ -13,14 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.operators.sizing import BROADCAST_ROWS, small_side
 from airlake.schema import RAW_COLUMNS, UPLOAD_COLUMNS
 
 # Export and sensor-log line tables, by name under a lake root.
 EXPORT_LINES = "raw_readings"
 LOG_LINES = "sensor_logs"
-# Upper bound on the number of distinct uploads shipped to every task by broadcast;
-# beyond it the latest-copy filter runs as a shuffled semi join.
-BROADCAST_UPLOADS = 1_000_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,7 +45,7 @@ def uploads(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
 
 
-def latest_uploads(lines: DataFrame, broadcast_limit: int = BROADCAST_UPLOADS) -> DataFrame:
+def latest_uploads(lines: DataFrame, broadcast_limit: int = BROADCAST_ROWS) -> DataFrame:
     """Keep only the lines of the latest copy of each ``file_path``.
 
     The upload list is one row per landing key, far smaller than the lines. It
@@ -55,7 +53,5 @@ def latest_uploads(lines: DataFrame, broadcast_limit: int = BROADCAST_UPLOADS) -
     ``broadcast_limit``; otherwise the semi join shuffles and adaptive execution
     splits a skewed key.
     """
-    latest = uploads(lines)
-    if latest.count() <= broadcast_limit:
-        latest = F.broadcast(latest)
+    latest = small_side(uploads(lines), broadcast_limit)
     return lines.join(latest, ["file_path", "landed_at"], "left_semi")
