@@ -52,7 +52,7 @@ def normalize_parameter(df: DataFrame, aliases: dict[str, str] = PARAMETER_ALIAS
     p = F.col("parameter")
     expr = p
     for raw, trusted in aliases.items():
-        expr = F.when(p == F.lit(raw), F.lit(trusted)).otherwise(expr)
+        expr = F.when(p.eqNullSafe(F.lit(raw)), F.lit(trusted)).otherwise(expr)
     return df.withColumn("parameter", expr)
 
 
