@@ -436,3 +436,50 @@ named AS (
 )
 SELECT ingest_date, file_name, landed_at, line_count FROM named
 QUALIFY row_number() OVER (PARTITION BY ingest_date, file_name ORDER BY landed_at DESC) = 1"""
+
+# Single-operator jobs.
+_BODY = f"""WITH {TRUSTED_CTES},
+body AS (
+    SELECT location_id, location_name, parameter, value, unit, datetimeUtc, datetimeLocal, timezone, latitude,
+           longitude, country_iso, isMobile, isMonitor, owner_name, provider
+    FROM latest WHERE location_id IS DISTINCT FROM 'location_id'
+)"""
+DROP_HEADER_ROWS = f"{_BODY}\nSELECT * FROM body"
+CAST_TYPES = f"""{_BODY}
+SELECT CASE WHEN regexp_full_match(trim(location_id), '{_INTEGER}') THEN TRY_CAST(trim(location_id) AS BIGINT) END
+           AS location_id,
+       location_name, parameter, {_num('value')} AS value, unit, datetimeUtc, datetimeLocal, timezone,
+       {_num('latitude')} AS latitude, {_num('longitude')} AS longitude, country_iso, isMobile, isMonitor,
+       owner_name, provider
+FROM body"""
+NORMALIZE_PARAMETER = f"""{_BODY}
+SELECT location_id, location_name,
+       CASE WHEN parameter = 'relativehumidity' THEN 'relative_humidity' ELSE parameter END AS parameter,
+       value, unit, datetimeUtc, datetimeLocal, timezone, latitude, longitude, country_iso, isMobile, isMonitor,
+       owner_name, provider
+FROM body"""
+TRUSTED_PROJECTION = TRUSTED_CTES.replace("round(" + _num("value") + ", 1) AS value", _num("value") + " AS value")
+TRUSTED_PROJECTION = f"WITH {TRUSTED_PROJECTION}\nSELECT * FROM trusted"
+ROUND_VALUES = PARQUET_SCAN
+PARSE_UTC_TIMESTAMP = f"""{_BODY}
+SELECT datetimeUtc, CASE WHEN regexp_full_match(datetimeUtc, '{_UTC}')
+                         THEN timezone('UTC', try_strptime(datetimeUtc, '%Y-%m-%dT%H:%M:%SZ')) END AS datetime_utc
+FROM body"""
+PARSE_LOCAL_TIMESTAMP = f"""{_BODY}
+SELECT datetimeLocal, CASE WHEN regexp_full_match(datetimeLocal, '{_LOCAL}')
+                           THEN try_strptime(substr(datetimeLocal, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS datetime_local
+FROM body"""
+LOCAL_HOUR = _with_trusted("SELECT datetime_local, hour(datetime_local)::INTEGER AS hour FROM trusted")
+FILTER_PARAMETER = _with_trusted("SELECT * FROM pm25")
+FILTER_PARAMETER_SET = _with_trusted("SELECT * FROM trusted WHERE parameter IN ('pm25', 'pm1')")
+FILTER_ABOVE_LIMIT = READINGS_ABOVE_LIMIT
+SERIES_PROJECTION = _with_trusted("""
+SELECT location_id, datetime_utc, value AS temperatura FROM trusted
+WHERE parameter = 'temperature' AND location_id IS NOT NULL AND datetime_utc IS NOT NULL""")
+LABEL_PERIOD = _with_trusted(f"SELECT *, {_period(('DIA (06-17)', 'NOCHE (18-05)'))} AS period FROM trusted")
+LABEL_LIMIT = _with_trusted(
+    "SELECT *, CASE WHEN value > 15 THEN 'Supera OMS' ELSE 'Dentro del límite' END AS label FROM pm25"
+)
+ETL_ROW_COUNT = _with_trusted("SELECT count(*) AS rows FROM trusted")
+PARQUET_WRITE_PARTITIONED = _with_trusted("SELECT parameter, count(*) AS rows FROM trusted GROUP BY parameter")
+CATALOG_EXTERNAL_TABLE = PARQUET_SCAN
