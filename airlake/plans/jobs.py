@@ -363,3 +363,21 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def orphan_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Relational measurement rows whose station is missing."""
     return model.orphan_measurements(read_table(spark, root, "measurements"), read_table(spark, root, "stations"))
+
+
+# Monitoring --------------------------------------------------------------------------------
+
+
+def daily_mean_exceedance(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and local date, the exact daily mean PM2.5 and whether it exceeds the WHO limit."""
+    return limits.daily_mean_exceedance(trusted_readings(spark, root))
+
+
+def station_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, parameter and UTC day, the distinct hours with a value and their share of 24."""
+    return quality.station_completeness(trusted_readings(spark, root))
+
+
+def landing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file, hours between its newest reading and its landing."""
+    return quality.landing_latency(landed_lines(spark, root))

@@ -483,3 +483,29 @@ LABEL_LIMIT = _with_trusted(
 ETL_ROW_COUNT = _with_trusted("SELECT count(*) AS rows FROM trusted")
 PARQUET_WRITE_PARTITIONED = _with_trusted("SELECT parameter, count(*) AS rows FROM trusted GROUP BY parameter")
 CATALOG_EXTERNAL_TABLE = PARQUET_SCAN
+
+# Monitoring jobs.
+DAILY_MEAN_EXCEEDANCE = _with_trusted(f"""
+SELECT location_id, datetime_local::DATE AS day, count(*) AS samples, count(value) AS n,
+       {_mean('value', 1)} AS daily_mean,
+       CASE WHEN count(value) > 0 THEN sum({_units('value', 1)}) > 150 * count(value) END AS exceeds
+FROM pm25 WHERE location_id IS NOT NULL AND datetime_local IS NOT NULL
+GROUP BY 1, 2""")
+STATION_COMPLETENESS = _with_trusted(f"""
+SELECT location_id, parameter, timezone('UTC', datetime_utc)::DATE AS day,
+       count(DISTINCT date_trunc('hour', datetime_utc)) AS hours,
+       {_pct('count(DISTINCT date_trunc(' + "'hour'" + ', datetime_utc))', '24')} AS pct
+FROM trusted
+WHERE location_id IS NOT NULL AND parameter IS NOT NULL AND datetime_utc IS NOT NULL AND value IS NOT NULL
+GROUP BY 1, 2, 3""")
+LANDING_LATENCY = f"""WITH {TRUSTED_CTES},
+files AS (
+    SELECT file_path, landed_at, count(*) AS lines,
+           max(CASE WHEN regexp_full_match(datetimeUtc, '{_UTC}')
+                    THEN timezone('UTC', try_strptime(datetimeUtc, '%Y-%m-%dT%H:%M:%SZ')) END) AS newest_reading
+    FROM latest WHERE location_id IS DISTINCT FROM 'location_id'
+    GROUP BY 1, 2
+)
+SELECT file_path, landed_at, lines, newest_reading,
+       {_ratio('(epoch_us(landed_at) - epoch_us(newest_reading))::HUGEINT', '3600000000', 2)} AS latency_hours
+FROM files"""
