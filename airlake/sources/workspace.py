@@ -15,15 +15,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set for local sessions that lack one."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = sc.master if sc else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="airlake-")
-    spark.sparkContext.setCheckpointDir(folder)
+    if sc:
+        sc.setCheckpointDir(folder)
+    else:
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
