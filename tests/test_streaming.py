@@ -92,3 +92,36 @@ def test_maintained_aggregates_withdraw_superseded_uploads(spark):
         "hour", F.col("mean").alias("avg_pm25"), F.col("max").alias("max_pm25"), F.col("min").alias("min_pm25")
     )
     assert sorted(map(tuple, hourly.read().collect())) == sorted(map(tuple, want_h.collect()))
+
+
+def test_history_from_the_dated_csv_landing_zone(spark):
+    import os
+    import time
+
+    from airlake.schema import RAW_COLUMNS
+    from airlake.sources.landing import land_raw
+    from airlake.streaming.uploads import landed_csv_stream
+
+    base = tempfile.mkdtemp(prefix="airlake-stream-")
+    landing = f"{base}/landing"
+    first = _upload("landing/airq/csv/2025/01/08/a.csv", T0, ["10", "20"])
+    again = _upload("landing/airq/csv/2025/01/08/a.csv", T0 + dt.timedelta(hours=1), ["30"])
+    other = _upload("landing/airq/csv/2025/01/08/b.csv", T0, ["40", "41"], station="2")
+    handler = inc.history_handler(f"{base}/history", f"{base}/log")
+
+    def run():
+        stream = landed_csv_stream(spark, landing, files_per_batch=1)
+        run_available(stream, handler, f"{base}/checkpoints/csv")
+
+    land_raw(lines_frame(spark, first + other), landing, RAW_COLUMNS)
+    run()
+    time.sleep(1.1)  # file modification times have second resolution on some file systems
+    land_raw(lines_frame(spark, again), landing, RAW_COLUMNS)
+    run()
+    run()
+    got = inc.read_history(spark, f"{base}/history", LANDED_SCHEMA).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.file_path, []).append(r.value)
+    assert {k: sorted(v) for k, v in by_key.items()} == {"2025/01/08/a.csv": ["30"], "2025/01/08/b.csv": ["40", "41"]}
+    assert os.path.isdir(f"{base}/history")
