@@ -1,11 +1,12 @@
 """Incremental jobs over streams of landed uploads.
 
-* ``ingest_history`` keeps a historical Parquet store of raw lines, one
+* ``history_handler`` keeps a historical Parquet store of raw lines, one
   partition per landing key, where a later upload replaces its key's lines.
-* ``refresh_trusted`` cleans only new uploads into a parameter-partitioned
-  trusted zone; rows carry their upload, and readers keep surviving uploads.
-* ``maintain_station_exceedance`` and ``maintain_hourly_profile`` keep small
-  per-upload partial aggregates and rebuild the result table after each batch,
+* ``trusted_handler`` cleans only new uploads into a parameter-partitioned
+  trusted zone; rows carry their upload, and ``read_current_trusted`` keeps
+  the rows of surviving uploads.
+* ``MaintainedAggregate`` keeps small per-upload partial aggregates (station
+  exceedance, hourly profile) and rebuilds the result table after each batch,
   so a superseded upload's contribution is withdrawn exactly and late files
   count whenever they arrive.
 """
@@ -48,9 +49,13 @@ def history_handler(store: str, log_path: str, stream_name: str = "raw"):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Log first, then keep only uploads that are the newest of their key over every batch so far:
         # an older upload arriving after a newer one is never written over it.
-        log_uploads(batch, log_path, _batch_key(stream_name, batch_id))
-        lines = keep_surviving(batch, surviving_uploads(batch.sparkSession, log_path))
-        _dynamic_write(lines, store, "file_path")
+        batch.persist()
+        try:
+            log_uploads(batch, log_path, _batch_key(stream_name, batch_id))
+            lines = keep_surviving(batch, surviving_uploads(batch.sparkSession, log_path))
+            _dynamic_write(lines, store, "file_path")
+        finally:
+            batch.unpersist()
 
     return handle
 
