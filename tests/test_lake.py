@@ -125,3 +125,17 @@ def test_landing_replaces_same_day_upload_and_reruns_identically(spark):
     land_raw(lines_frame(spark, rows[-1:]), root, RAW_COLUMNS)
     assert sorted(r.value for r in read_raw(spark, root, "export").collect()) == values
     assert len(sorted(glob.glob(f"{root}/**/*.csv", recursive=True))) == len(files)
+
+
+def test_lookup_pages_cover_every_row_in_bounded_pages(spark):
+    from airlake.sources.export import lookup_pages
+
+    trusted = clean(edge_lines(spark)).repartition(3)
+    pages = lookup_pages(trusted, "pm25", page_rows=2).collect()
+    assert all(p["count"] <= 2 for p in pages)
+    objects = [o for p in pages for o in json.loads(p.data)]
+    assert len(objects) == sum(p["count"] for p in pages) == 6
+    assert all(len(o) == 12 for o in objects)
+    assert any(o["value"] is None for o in objects)
+    assert all(o["datetime_utc"].endswith("Z") or o["datetime_utc"][-6] in "+-" for o in objects)
+    assert {o["datetime_local"][:10] for o in objects} == {"2024-03-01"}
