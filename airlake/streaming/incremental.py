@@ -22,7 +22,8 @@ from airlake.functions.numeric import percent, round_half_up, rounded_ratio
 from airlake.operators.cleaning import TRUSTED_SCALE, clean
 from airlake.operators.profiles import local_hour
 from airlake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA
-from airlake.streaming.uploads import keep_surviving, log_uploads, surviving_uploads
+from airlake.sources.workspace import shared_folder
+from airlake.streaming.uploads import keep_surviving, log_uploads, logged_uploads, surviving_uploads
 
 PROVENANCE = ("file_path", "landed_at")
 
@@ -102,17 +103,6 @@ def read_current_trusted(spark: SparkSession, zone: str, *log_paths: str) -> Dat
 # Maintained aggregates ------------------------------------------------------------------------
 
 
-def _partials_handler(partials_path: str, log_path: str, stream_name: str, partial, rebuild):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = _batch_key(stream_name, batch_id)
-        part = partial(clean(batch, keep=PROVENANCE)).withColumn("batch", F.lit(key))
-        _dynamic_write(part, partials_path, "batch")
-        log_uploads(batch, log_path, key)
-        rebuild()
-
-    return handle
-
-
 def station_exceedance_partials(trusted: DataFrame, parameter: str = "pm25", limit: float = WHO_PM25_LIMIT) -> DataFrame:
     """Per upload and station: samples and readings above ``limit``."""
     rows = trusted.filter((F.col("parameter") == F.lit(parameter)) & F.col("location_id").isNotNull())
@@ -121,12 +111,16 @@ def station_exceedance_partials(trusted: DataFrame, parameter: str = "pm25", lim
     )
 
 
-def station_exceedance_from_partials(partials: DataFrame) -> DataFrame:
-    """``location_id, samples, exceed, pct`` from the partials of surviving uploads."""
-    out = partials.groupBy("location_id").agg(
+def station_exceedance_combine(partials: DataFrame) -> DataFrame:
+    """Merge partial rows per station (sums)."""
+    return partials.groupBy("location_id").agg(
         F.sum("samples").cast("bigint").alias("samples"), F.sum("exceed").cast("bigint").alias("exceed")
     )
-    return out.withColumn("pct", percent(F.col("exceed"), F.col("samples")))
+
+
+def station_exceedance_output(state: DataFrame) -> DataFrame:
+    """``location_id, samples, exceed, pct`` from merged station rows."""
+    return state.select("location_id", "samples", "exceed", percent(F.col("exceed"), F.col("samples")).alias("pct"))
 
 
 def hourly_partials(trusted: DataFrame, parameter: str = "pm25", scale: int = TRUSTED_SCALE) -> DataFrame:
@@ -135,18 +129,25 @@ def hourly_partials(trusted: DataFrame, parameter: str = "pm25", scale: int = TR
     rows = trusted.filter(F.col("parameter") == F.lit(parameter))
     return rows.groupBy(*PROVENANCE, local_hour().alias("hour")).agg(
         F.count(v).alias("n"),
-        F.sum(v.cast(DecimalType(28, scale))).alias("total"),
+        F.sum(v.cast(DecimalType(28, scale))).cast(DecimalType(38, scale)).alias("total"),
         F.max(v).alias("max"),
         F.min(v).alias("min"),
     )
 
 
-def hourly_profile_from_partials(partials: DataFrame, digits: int = 2) -> DataFrame:
-    """``hour, avg_pm25, max_pm25, min_pm25`` from the partials of surviving uploads."""
-    out = partials.groupBy("hour").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("max").alias("max"), F.min("min").alias("min")
+def hourly_combine(partials: DataFrame) -> DataFrame:
+    """Merge partial rows per hour (sums, max of maxima, min of minima)."""
+    return partials.groupBy("hour").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.sum("total").cast(DecimalType(38, TRUSTED_SCALE)).alias("total"),
+        F.max("max").alias("max"),
+        F.min("min").alias("min"),
     )
-    return out.select(
+
+
+def hourly_output(state: DataFrame, digits: int = 2) -> DataFrame:
+    """``hour, avg_pm25, max_pm25, min_pm25`` from merged hour rows."""
+    return state.select(
         "hour",
         rounded_ratio(F.col("total"), F.col("n"), digits).alias("avg_pm25"),
         round_half_up(F.col("max"), digits).alias("max_pm25"),
@@ -155,29 +156,67 @@ def hourly_profile_from_partials(partials: DataFrame, digits: int = 2) -> DataFr
 
 
 class MaintainedAggregate:
-    """A result table rebuilt from per-upload partials after every batch of every stream feeding it.
-
-    All streams feeding one aggregate share its upload log; their batch keys
-    carry the stream name, so their log and partial partitions never collide.
+    """A result table kept current from per-upload partial aggregates, batch by batch.
+
+    Every batch writes the partials of its uploads (one row per upload and
+    key) and logs its uploads. The merged state (one row per key of sufficient
+    statistics) then absorbs the batch's partials, which costs the size of the
+    state, not of the history. When a batch brings a newer upload of a landing
+    key an earlier batch already merged, or replays a batch already merged, the
+    state is rebuilt from the partials of surviving uploads instead, so the
+    superseded contribution is withdrawn exactly. All streams feeding one
+    aggregate share its upload log; their batch keys carry the stream name.
     """
 
-    def __init__(self, spark: SparkSession, base: str, partial, finish):
+    def __init__(self, spark: SparkSession, base: str, partial, combine, output):
         self.spark = spark
         self.partials = f"{base}/partials"
+        self.state = f"{base}/state"
         self.result = f"{base}/result"
         self.log = f"{base}/uploads"
         self.partial = partial
-        self.finish = finish
+        self.combine = combine
+        self.output = output
+        shared_folder(spark)
 
     def handler(self, stream_name: str):
-        return _partials_handler(self.partials, self.log, stream_name, self.partial, self.rebuild)
-
-    def current(self) -> DataFrame:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            key = _batch_key(stream_name, batch_id)
+            batch.persist()
+            try:
+                part = self.partial(clean(batch, keep=PROVENANCE)).withColumn("batch", F.lit(key))
+                _dynamic_write(part, self.partials, "batch")
+                log_uploads(batch, self.log, key)
+            finally:
+                batch.unpersist()
+            self.refresh(key)
+
+        return handle
+
+    def _needs_rebuild(self, batch_key: str) -> bool:
+        logged = logged_uploads(self.spark, self.log)
+        earlier = logged.filter(F.col("batch") != F.lit(batch_key))
+        if earlier.isEmpty():
+            return True  # first batch: there is no state yet
+        mine = logged.filter(F.col("batch") == F.lit(batch_key)).select("file_path").distinct()
+        if not earlier.join(mine, "file_path", "left_semi").isEmpty():
+            return True  # a landing key seen before is uploaded again
+        merged = self.spark.read.parquet(self.state).select("merged_batch").limit(1).collect()
+        return not merged or merged[0][0] == batch_key  # a replay of the batch merged last
+
+    def refresh(self, batch_key: str) -> None:
+        survivors = surviving_uploads(self.spark, self.log)
         parts = self.spark.read.parquet(self.partials)
-        return self.finish(keep_surviving(parts, surviving_uploads(self.spark, self.log)))
-
-    def rebuild(self) -> None:
-        self.current().write.mode("overwrite").parquet(self.result)
+        if self._needs_rebuild(batch_key):
+            merged = self.combine(keep_surviving(parts.drop("batch"), survivors))
+        else:
+            fresh = keep_surviving(parts.filter(F.col("batch") == F.lit(batch_key)).drop("batch"), survivors)
+            old = self.spark.read.parquet(self.state).drop("merged_batch")
+            merged = self.combine(old.unionByName(fresh, allowMissingColumns=True))
+        # Cut the lineage to the state files before they are replaced.
+        merged = merged.withColumn("merged_batch", F.lit(batch_key)).checkpoint(eager=True)
+        merged.write.mode("overwrite").parquet(self.state)
+        self.output(merged.drop("merged_batch")).write.mode("overwrite").parquet(self.result)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.result)

@@ -79,9 +79,11 @@ def test_trusted_refresh_equals_full_rebuild(spark):
 def test_maintained_aggregates_withdraw_superseded_uploads(spark):
     base = tempfile.mkdtemp(prefix="airlake-stream-")
     exceed = inc.MaintainedAggregate(spark, f"{base}/exceed", inc.station_exceedance_partials,
-                                     inc.station_exceedance_from_partials)
-    hourly = inc.MaintainedAggregate(spark, f"{base}/hourly", inc.hourly_partials, inc.hourly_profile_from_partials)
-    for part in ([UPLOADS[5], UPLOADS[1]], [UPLOADS[0], UPLOADS[2], UPLOADS[3], UPLOADS[4]]):
+                                     inc.station_exceedance_combine, inc.station_exceedance_output)
+    hourly = inc.MaintainedAggregate(spark, f"{base}/hourly", inc.hourly_partials, inc.hourly_combine,
+                                     inc.hourly_output)
+    # New keys only (merged into the state), then a key seen before (rebuilt), then new keys again.
+    for part in ([UPLOADS[5], UPLOADS[1]], [UPLOADS[3]], [UPLOADS[0], UPLOADS[2]], [UPLOADS[4]]):
         _land(spark, f"{base}/landing", part)
         _run(spark, base, exceed.handler("raw"), "exceed")
         _run(spark, base, hourly.handler("raw"), "hourly")
