@@ -15,7 +15,7 @@ from airlake.functions.parsing import parse_local, parse_utc
 from airlake.operators import association as assoc
 from airlake.operators import cleaning, limits, profiles
 from airlake.plans.jobs import landed_lines, trusted_readings
-from airlake.plans.lake_jobs import table_name, trusted_zone
+from airlake.plans.lake_jobs import database_folder, table_name, trusted_zone
 from airlake.schema import RAW_COLUMNS, TRUSTED_SCHEMA
 from airlake.sources import catalog
 from airlake.sources.trusted import read_trusted, write_trusted
@@ -114,7 +114,8 @@ def parquet_write_partitioned(spark: SparkSession, root: str) -> DataFrame:
 def catalog_external_table(spark: SparkSession, root: str) -> DataFrame:
     """All rows of the external partitioned catalog table over the trusted zone."""
     name = table_name(root, "trusted")
-    return catalog.register_table(spark, name, trusted_zone(spark, root), TRUSTED_SCHEMA).select(
+    zone = trusted_zone(spark, root)
+    return catalog.register_table(spark, name, zone, TRUSTED_SCHEMA, database_location=database_folder(spark)).select(
         *[f.name for f in TRUSTED_SCHEMA.fields]
     )
 
@@ -122,5 +123,6 @@ def catalog_external_table(spark: SparkSession, root: str) -> DataFrame:
 def catalog_recover_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Partitions the catalog knows after recovering them from storage."""
     name = table_name(root, "trusted")
-    catalog.register_table(spark, name, trusted_zone(spark, root), TRUSTED_SCHEMA)
+    zone = trusted_zone(spark, root)
+    catalog.register_table(spark, name, zone, TRUSTED_SCHEMA, database_location=database_folder(spark))
     return spark.sql(f"SHOW PARTITIONS {name}")

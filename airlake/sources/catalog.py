@@ -16,14 +16,18 @@ def register_table(
     path: str,
     schema: StructType | None = None,
     partition_by: tuple[str, ...] = ("parameter",),
+    database_location: str | None = None,
 ) -> DataFrame:
     """Create the database and an external Parquet table over ``path`` if absent, then find its partitions.
 
     With ``schema`` the table has those columns; without it, columns and
-    partition columns are inferred from the files, as a crawler would.
+    partition columns are inferred from the files, as a crawler would. A new
+    database is placed at ``database_location`` when given (shared storage),
+    otherwise in the session's warehouse.
     """
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}{where}")
     if not spark.catalog.tableExists(name):
         if schema is not None:
             parts = ", ".join(partition_by)
