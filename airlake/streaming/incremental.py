@@ -195,12 +195,16 @@ class MaintainedAggregate:
 
     def _needs_rebuild(self, batch_key: str) -> bool:
         logged = logged_uploads(self.spark, self.log)
-        earlier = logged.filter(F.col("batch") != F.lit(batch_key))
-        if earlier.isEmpty():
+        mine = (F.col("batch") == F.lit(batch_key)).cast("int")
+        per_key = logged.groupBy("file_path").agg(F.max(mine).alias("mine"), F.max(1 - mine).alias("earlier"))
+        seen = per_key.agg(
+            F.coalesce(F.max("earlier"), F.lit(0)).alias("earlier"),
+            F.coalesce(F.max(F.col("mine") * F.col("earlier")), F.lit(0)).alias("again"),
+        ).first()
+        if not seen.earlier:
             return True  # first batch: there is no state yet
-        mine = logged.filter(F.col("batch") == F.lit(batch_key)).select("file_path").distinct()
-        if not earlier.join(mine, "file_path", "left_semi").isEmpty():
-            return True  # a landing key seen before is uploaded again
+        if seen.again:
+            return True  # a landing key seen in an earlier batch is uploaded again
         merged = self.spark.read.parquet(self.state).select("merged_batch").limit(1).collect()
         return not merged or merged[0][0] == batch_key  # a replay of the batch merged last
 
