@@ -46,7 +46,10 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+DESCRIBE_SCHEMA = "col_name string, data_type string, is_partition boolean"
+
+
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """``col_name, data_type, is_partition`` for every column of a catalog table."""
     cols = [(c.name, c.dataType, bool(c.isPartition)) for c in spark.catalog.listColumns(name)]
-    return spark.createDataFrame(cols, "col_name string, data_type string, is_partition boolean")
+    return spark.createDataFrame(cols, DESCRIBE_SCHEMA)

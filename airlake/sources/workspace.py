@@ -49,3 +49,36 @@ def lake_folder(spark: SparkSession, source_root: str) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job."""
     return f"{shared_folder(spark)}/airlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _condition(err: Exception) -> str:
+    for name in ("getCondition", "getErrorClass"):
+        get = getattr(err, name, None)
+        if get:
+            try:
+                return get() or ""
+            except Exception:
+                continue
+    return ""
+
+
+def is_missing_path(err: Exception) -> bool:
+    """Whether a read failed because its path does not exist (nothing was written there yet)."""
+    return _condition(err) == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
+
+
+def is_uninferable(err: Exception) -> bool:
+    """Whether schema inference failed because the location holds no data files."""
+    return _condition(err) == "UNABLE_TO_INFER_SCHEMA" or "UNABLE_TO_INFER_SCHEMA" in str(err)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> "DataFrame":
+    """Parquet at ``path`` with ``schema``, or an empty frame of that schema when nothing was written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return spark.createDataFrame([], schema)

@@ -22,8 +22,8 @@ from airlake.functions.numeric import percent, round_half_up, rounded_ratio
 from airlake.operators.cleaning import TRUSTED_SCALE, clean
 from airlake.operators.profiles import local_hour
 from airlake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA
-from airlake.sources.workspace import shared_folder
-from airlake.streaming.uploads import keep_surviving, log_uploads, logged_uploads, surviving_uploads
+from airlake.sources.workspace import read_parquet_or_empty, shared_folder
+from airlake.streaming.uploads import LOG_SCHEMA, keep_surviving, log_uploads, logged_uploads, surviving_uploads
 
 PROVENANCE = ("file_path", "landed_at")
 
@@ -64,7 +64,7 @@ def history_handler(store: str, log_path: str, stream_name: str = "raw"):
 def read_history(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
     """The historical store's lines; ``file_path`` comes from the partition directories."""
     fields = [f for f in schema.fields if f.name != "file_path"] + [StructField("file_path", StringType())]
-    df = spark.read.schema(StructType(fields)).parquet(store)
+    df = read_parquet_or_empty(spark, store, StructType(fields))
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -95,9 +95,14 @@ _ZONE_SCHEMA = StructType(
 
 
 def read_current_trusted(spark: SparkSession, zone: str, *log_paths: str) -> DataFrame:
-    """Trusted rows of surviving uploads only, in declared column order."""
-    rows = spark.read.schema(_ZONE_SCHEMA).parquet(zone)
-    return keep_surviving(rows, surviving_uploads(spark, *log_paths)).select(*TRUSTED_COLUMNS)
+    """Trusted rows of surviving uploads only, in declared column order (empty before the first batch)."""
+    rows = read_parquet_or_empty(spark, zone, _ZONE_SCHEMA)
+    logs = [read_parquet_or_empty(spark, p, LOG_SCHEMA) for p in log_paths]
+    seen = logs[0]
+    for more in logs[1:]:
+        seen = seen.unionByName(more)
+    survivors = seen.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    return keep_surviving(rows, survivors).select(*TRUSTED_COLUMNS)
 
 
 # Maintained aggregates ------------------------------------------------------------------------
@@ -223,4 +228,7 @@ class MaintainedAggregate:
         self.output(merged.drop("merged_batch")).write.mode("overwrite").parquet(self.result)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.result)
+        """The result table; empty (with the result's columns) before the first batch."""
+        empty_lines = self.spark.createDataFrame([], _ZONE_SCHEMA).drop("batch")
+        shape = self.output(self.combine(self.partial(empty_lines))).schema
+        return read_parquet_or_empty(self.spark, self.result, shape)
