@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and splits skewed
-# partitions at run time; the session zone is pinned so nothing depends on the machine's zone.
+# partitions at run time; joins are broadcast only on sizes measured at run time (the static
+# estimate from file sizes is switched off) or behind the library's own row counts; the session
+# zone is pinned so nothing depends on the machine's zone.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
