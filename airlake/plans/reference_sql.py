@@ -391,8 +391,14 @@ body AS (
     FROM latest WHERE location_id IS DISTINCT FROM 'location_id'
 ),
 pick AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, landed_at DESC,
-                                 location_name DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (
+               PARTITION BY id
+               ORDER BY ts DESC NULLS LAST, landed_at DESC, location_name DESC NULLS LAST,
+                        -- Full ties: the remaining columns in order, greatest first, NULL lowest.
+                        timezone DESC NULLS LAST, country_iso DESC NULLS LAST, owner_name DESC NULLS LAST,
+                        provider DESC NULLS LAST, {_num('latitude')} DESC NULLS LAST,
+                        {_num('longitude')} DESC NULLS LAST, isMobile DESC NULLS LAST,
+                        isMonitor DESC NULLS LAST) AS rn
     FROM body WHERE id IS NOT NULL
 )
 SELECT id AS location_id, location_name,
