@@ -87,3 +87,20 @@ def test_single_row_has_no_deviation(trusted):
     one = trusted.filter((F.col("parameter") == "no2"))
     s = profiles.parameter_stats(one).first()
     assert (s["count"], s.mean, s.stddev) == (1, 3.0, None)
+
+
+def test_repeated_daylight_saving_hour_keeps_both_readings_apart(spark):
+    from tests.fixtures import line, lines_frame
+
+    # Invented readings: 01:30 local happens twice in New York when daylight saving ends (2025-11-02).
+    rows = [
+        line("5", "temperature", "10", "2025-11-02T05:30:00Z", "2025-11-02T01:30:00-04:00"),
+        line("5", "temperature", "11", "2025-11-02T06:30:00Z", "2025-11-02T01:30:00-05:00"),
+        line("5", "pm25", "20", "2025-11-02T05:30:00Z", "2025-11-02T01:30:00-04:00"),
+        line("5", "pm25", "30", "2025-11-02T06:30:00Z", "2025-11-02T01:30:00-05:00"),
+    ]
+    trusted = clean(lines_frame(spark, rows))
+    hourly = {r.hour: r for r in profiles.hourly_profile(trusted).collect()}
+    assert list(hourly) == [1] and hourly[1].samples == 2 and hourly[1].mean == 25.0
+    pairs = assoc.pair(trusted, "temperature", "pm25", "t", "p").collect()
+    assert sorted((p.t, p.p) for p in pairs) == [(10.0, 20.0), (11.0, 30.0)]
