@@ -35,7 +35,9 @@ def rounded_ratio(num: Column, den: Column, digits: int) -> Column:
     x = num.cast(_RATIO_TYPE) * F.lit(10**digits)
     rem = x % d
     whole = (x - rem) / d
-    step = F.when(F.abs(rem) * 2 >= d, F.when(x < 0, F.lit(-1)).otherwise(F.lit(1))).otherwise(F.lit(0))
+    # Compare at the working scale: mixed decimal scales would be coerced to a common type that rounds the remainder.
+    half_or_more = (F.abs(rem) * 2).cast(_RATIO_TYPE) >= d.cast(_RATIO_TYPE)
+    step = F.when(half_or_more, F.when(x < 0, F.lit(-1)).otherwise(F.lit(1))).otherwise(F.lit(0))
     return ((whole + step) / F.lit(10**digits)).cast("double")
 
 

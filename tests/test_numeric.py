@@ -68,3 +68,13 @@ def test_sample_stddev(spark, values):
         assert got is None
     else:
         assert math.isclose(got, statistics.stdev(values), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_remainder_below_half_rounds_down_at_any_scale(spark):
+    df = spark.createDataFrame([(14.3,), (2.675,)], "v double")
+    got = df.agg(
+        rounded_mean(F.when(F.col("v") == 14.3, F.col("v")), 0).alias("whole"),
+        rounded_mean(F.when(F.col("v") == 2.675, F.col("v")), 2, scale=3).alias("cents"),
+        rounded_mean(F.when(F.col("v") == 2.675, F.col("v")), 1, scale=3).alias("tenths"),
+    ).first()
+    assert (got.whole, got.cents, got.tenths) == (14.0, 2.68, 2.7)
