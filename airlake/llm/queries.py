@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm import language_model
 from airlake.llm.mixing import mix
+from airlake.llm.packing import pack, token_pieces
 from airlake.llm.text import word_count
+from airlake.llm.token_archive import read_archive, write_archive
+from airlake.llm.toxicity import learn, score_toxicity
+from airlake.sources.workspace import run_folder
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +38,27 @@ def corpus_log_probability(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_texts(docs, model, {"doc_id": F.col("doc_id"), "held_out": fold(5) == 1})
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.words.total).cast("long").alias("train_tokens"),
                          "base_score", "score")
+
+
+def archived_token_ids(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the ids of all documents to an archive, read it back, and give each document's place and checksum."""
+    folder = run_folder(spark, "token-archive")
+    write_archive(documents(spark, root), folder, tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end=0)
+    ids = F.col("ids")
+    return read_archive(spark, folder).select("doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+                                              F.crc32(ids).alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row per piece of a document."""
+    pieces = token_pieces(documents(spark, root), tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end=1, capacity=2048)
+    return pack(pieces, 2048)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    docs = documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = learn(docs.where(fold(4) != 2).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
