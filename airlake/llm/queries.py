@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm import language_model
+from airlake.llm.document_join import similar_documents
+from airlake.llm.line_dedup import without_repeated_lines
 from airlake.llm.mixing import mix
+from airlake.llm.neighbours import nearest
 from airlake.llm.packing import pack, token_pieces
 from airlake.llm.text import word_count
 from airlake.llm.token_archive import read_archive, write_archive
@@ -62,3 +65,19 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     model = learn(docs.where(fold(4) != 2).join(labels, "doc_id"))
     return score_toxicity(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, less the lines that repeat an earlier one."""
+    return without_repeated_lines(documents(spark, root))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return similar_documents(documents(spark, root), words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth, by inner product."""
+    found = nearest(spark.read.parquet(f"{root}/embeddings.parquet"), lambda i: i % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
