@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from airlake.llm.storage import stored
 
 NEIGHBOURS = 24
-TREES, BLOCK = 16, 1024
+TREES, BLOCK = 32, 1024
 ROUNDS = 3  # of neighbours' neighbours, at most
 SETTLED = 0.01  # share of changed neighbours below which the graph is finished
-WIDTH, HOPS = 12, 3  # nodes a query visits at each step, and steps
+WIDTH, HOPS = 32, 3  # nodes a query visits at each step, and steps
 UPDATE = "id long, ids array<long>, scores array<float>"
 
 
