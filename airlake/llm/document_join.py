@@ -108,9 +108,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     shared = postings.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     postings = stored(postings.join(shared, "token"), "prefixes")
 
-    # Linking each document to the first and last of its token joins most groups without meeting all pairs.
-    ends = postings.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
-    stars = stored(similar(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), named, percent), "stars")
+    # Linking each document to the first or last of its tokens, whichever it meets most often,
+    # joins most groups without meeting all pairs.
+    ends = (postings.select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end")
+            .groupBy("id", "end").count().groupBy("id").agg(F.max_by("end", F.struct("count", "end")).alias("end")))
+    stars = stored(similar(ends.select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct(), named, percent), "stars")
     groups = components(stars)
 
     # What is left: pairs of different groups that share as many prefix tokens as the less demanding asks for.

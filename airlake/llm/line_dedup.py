@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm.set_join import CELLS, comparable, overlap_needed, similar
 from airlake.llm.storage import stored
-from airlake.llm.text import bind, whole
+from airlake.llm.text import whole, words
 
 PERCENT = 80
 # Lines with fewer distinct words (headings, greetings, brackets) repeat by nature and stay.
@@ -22,66 +22,61 @@ LEAST_WORDS = 5
 FREQUENT, SPLITS = 17, 64
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.translate(line, "\t\r\x0b\x0c", "    ")), " "), "")
-
-
 def _numbered(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """(doc, text): equal rows are one document."""
-    return docs.select(F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(whole(F.col(f"`{text}`"))).alias("text")).alias("doc"),
-                       whole(F.col(f"`{text}`")).alias("text"))
+    """(key, version, text): rows that repeat a key are told apart by their texts; equal rows are one document."""
+    value = whole(F.col(f"`{text}`"))
+    return docs.select(F.col(f"`{key}`").alias("key"), F.hash(value).alias("version"), value.alias("text"))
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT, least: int = LEAST_WORDS) -> DataFrame:
-    """(doc, line) of every line similar to an earlier one, by ``key`` and then place in the text.
+    """(id) of every line similar to an earlier one: STRUCT(key, version, line), which is also the order of lines.
 
     Every line is compared with all earlier lines, removed ones included, so the
     result does not depend on the order of work.
     """
-    lines = _numbered(docs, text, key).select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
-    cells = (lines.select(F.explode_outer(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))).alias("word"))
-             .groupBy(F.col("word").bitwiseAND(CELLS - 1).alias("cell")).count().where("cell IS NOT NULL").collect())  # CELLS rows at most
+    lines = _numbered(docs, text, key).select("key", "version", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
+    hashed = F.array_distinct(F.transform(words(F.lower("text")), lambda w: F.hash(w)))
+    # Filtered after it is stored: a filter before would hash every line twice.
+    sets = (stored(lines.select(F.struct("key", "version", "line").alias("id"), hashed.alias("tokens")), "lines")
+            .where(F.size("tokens") >= least).withColumn("set", F.xxhash64(F.sort_array("tokens"))))
+    cells = (sets.select(F.explode("tokens").alias("word")).groupBy(F.col("word").bitwiseAND(CELLS - 1).alias("cell"))
+             .count().collect())  # CELLS rows at most
     classes = ["0"] * CELLS
     for r in cells:
         classes[r["cell"]] = str(r["count"].bit_length())
     frequency = F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
     def token(word: Column) -> Column:
-        return bind(F.xxhash64(word), lambda h: F.shiftleft(F.get(frequency, h.bitwiseAND(CELLS - 1).cast("int")), 32)
-                    + h.bitwiseAND(0xFFFFFFFF))
+        """The word's frequency class above its hash, so that rare words sort first."""
+        return F.shiftleft(F.get(frequency, word.bitwiseAND(CELLS - 1)), 32) + word.cast("long").bitwiseAND(0xFFFFFFFF)
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("text")), token)))
-    sets = stored(lines.select(F.struct("doc", "line").alias("id"), tokens.alias("tokens"))
-                  .where(F.size("tokens") >= least).withColumn("set", F.xxhash64("tokens")), "lines")
-    n = F.size("tokens")
     firsts = sets.groupBy("set").agg(F.min("id").alias("first"))
     exact = sets.select("id", "set").join(firsts, "set").where(F.col("id") != F.col("first")).select("id")
 
-    prefix = F.slice("tokens", 1, n - F.ceil(F.lit(percent) * n / 100).cast("int") + 1)
+    n = F.size("tokens")
+    prefix = F.slice(F.sort_array(F.transform("tokens", token)), 1, n - F.ceil(F.lit(percent) * n / 100).cast("int") + 1)
     frequent = F.shiftright("token", 32) > FREQUENT
     part = F.when(frequent, F.pmod(F.xxhash64("id"), F.lit(SPLITS))).otherwise(0)
     same = Window.partitionBy("token", "part")
-    entry = F.struct("id", "n", "place")
     postings = (sets.select("id", "set", n.alias("n"), prefix.alias("prefix")).join(firsts, "set").where("id = first")
                 .select("id", "n", F.posexplode("prefix").alias("place", "token")).withColumn("part", part)
-                .withColumn("leader", F.min(entry).over(same)).withColumn("others", F.count("*").over(same))
+                .withColumn("leader", F.min("id").over(same)).withColumn("others", F.count("*").over(same))
                 .where((F.col("others") > 1) | frequent))
     postings = stored(postings.select("token", "id", "n", "place", "leader"), "line-words")
 
     def possible(n: Column, i: Column, m: Column, j: Column) -> Column:
         return comparable(n, m, percent) & (F.least(n - i, m - j) >= overlap_needed(n, m, percent))
 
-    # Most repeats resemble the earliest line that shares a rare word; only the rest needs all partners.
-    leading = postings.where(F.col("leader.id") < F.col("id")).where(
-        possible(F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place")))
-    found = stored(similar(leading.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct(), sets, percent)
+    # Most repeats resemble the earliest line that shares their rare words; only the rest needs all partners.
+    leading = (postings.where(F.col("leader") < F.col("id")).groupBy("id", "leader").count()
+               .groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    found = stored(similar(leading.select(F.col("id").alias("a"), F.col("leader").alias("b")), sets, percent)
                    .select(F.col("a").alias("id")).distinct(), "repeats")
     later = postings.join(found, "id", "left_anti").alias("x")
     pairs = later.join(postings.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("y.id") < F.col("x.id"))
-                       & (F.col("y.id") != F.col("x.leader.id"))
                        & possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place")))
     rest = similar(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent).select("a")
-    return exact.union(found).union(rest).distinct().select("id.doc", "id.line")
+    return exact.union(found).union(rest).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT,
@@ -90,10 +85,10 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
 
     A document of which nothing is left keeps an empty text; NULL stays NULL.
     """
-    gone = (repeated_lines(docs, text, key, percent, least).groupBy("doc").agg(F.collect_set("line").alias("gone"))
-            .select(F.col("doc.key").alias("key"), F.col("doc.text").alias("hash"), "gone"))
+    gone = (repeated_lines(docs, text, key, percent, least).select("id.*").groupBy("key", "version")
+            .agg(F.collect_set("line").alias("gone")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     value = F.col("row")[text]
-    joined = rows.join(gone, F.col("row")[key].eqNullSafe(gone["key"]) & (F.xxhash64(whole(value)) == gone["hash"]), "left")
+    joined = rows.join(gone, F.col("row")[key].eqNullSafe(gone["key"]) & (F.hash(whole(value)) == gone["version"]), "left")
     kept = F.array_join(F.filter(F.split(value, "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
     return joined.select(F.col("row").withField(f"`{text}`", F.when(F.col("gone").isNull(), value).otherwise(kept)).alias("row")).select("row.*")

@@ -30,7 +30,7 @@ def fold(folds: int):
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix of its sources at weights 5, 2, 1 and 150 % of all words."""
-    mixed = mix(documents(spark, root), word_count("text"))
+    mixed = mix(documents(spark, root).select("doc_id", "source", word_count("text").alias("words")), F.col("words"))
     return mixed.select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
