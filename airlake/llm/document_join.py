@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.hashing import scramble, word_hashes
-from airlake.llm.set_join import CELLS, comparable, components, similar
+from airlake.llm.set_join import CELLS, comparable, components, overlap_needed, similar
 from airlake.llm.storage import stored
 
 WORDS, PERCENT = 5, 80
@@ -26,6 +26,15 @@ WORDS, PERCENT = 5, 80
 MATCHES, VERIFYING = 4, 20.0
 
 
+# Bits of a set's parity mark: bit i tells whether the set has an odd number of hashes of kind i.
+PARITY = 512
+
+
+def parity(own: np.ndarray) -> np.ndarray:
+    odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % PARITY, minlength=PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes; a shorter text is one shingle, one without words has none."""
     hashes, at = word_hashes(column)
@@ -79,14 +88,15 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, text: str = "text",
                             best = k, cost
                     mark = int(np.bitwise_xor.reduce(scramble(own + np.uint64(7)))) ^ n if n else 0
                     rows.append((n, mark - (1 << 64) if mark >> 63 else mark, (own >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                                 max(shortest + best[0] - 1, 0), best[0]))
+                                 max(shortest + best[0] - 1, 0), best[0], parity(own)))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                     pa.array(columns[2], pa.list_(pa.int32())), pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.int32())],
-                    names=["doc_id", "n", "set", "tokens", "prefix", "matches"])
+                     pa.array(columns[2], pa.list_(pa.int32())), pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.int32()),
+                     pa.array(columns[5], pa.list_(pa.int64()))],
+                    names=["doc_id", "n", "set", "tokens", "prefix", "matches", "parity"])
 
-    return given.mapInArrow(build, "doc_id long, n long, set long, tokens array<int>, prefix int, matches int")
+    return given.mapInArrow(build, "doc_id long, n long, set long, tokens array<int>, prefix int, matches int, parity array<long>")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -118,10 +128,15 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     # What is left: pairs of different groups that share as many prefix tokens as the less demanding asks for.
     grouped = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(grouped.join(mixed.select("token"), "token").select("token", "id", "n", "matches", "component"), "open")
+    marks = sets.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").groupBy("doc_id").agg(F.max("parity").alias("parity"))
+    open_ = stored(grouped.join(mixed.select("token"), "token").join(marks.withColumnRenamed("doc_id", "id"), "id")
+                   .select("token", "id", "n", "matches", "component", "parity"), "open")
     x, y = open_.alias("x"), open_.alias("y")
+    # Sets differ in at least as many shingles as their marks in bits.
+    differ = F.aggregate(F.zip_with("x.parity", "y.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    allowed = F.col("x.n") + F.col("y.n") - 2 * overlap_needed(F.col("x.n"), F.col("y.n"), percent)
     pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-                    & comparable(F.col("x.n"), F.col("y.n"), percent))
+                    & comparable(F.col("x.n"), F.col("y.n"), percent) & (differ <= allowed))
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
              .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked"))
     links = stars.union(similar(pairs.select("a", "b"), named, percent))

@@ -55,17 +55,23 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
 
     n = F.size("tokens")
     prefix = F.slice(F.sort_array(F.transform("tokens", token)), 1, n - F.ceil(F.lit(percent) * n / 100).cast("int") + 1)
+    # One bit for each of 64 kinds of word that the line has an odd number of: two lines
+    # differ in at least as many words as in bits.
+    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63))))
     frequent = F.shiftright("token", 32) > FREQUENT
     part = F.when(frequent, F.pmod(F.xxhash64("id"), F.lit(SPLITS))).otherwise(0)
     same = Window.partitionBy("token", "part")
-    postings = (sets.select("id", "set", n.alias("n"), prefix.alias("prefix")).join(firsts, "set").where("id = first")
-                .select("id", "n", F.posexplode("prefix").alias("place", "token")).withColumn("part", part)
+    postings = (sets.select("id", "set", n.alias("n"), parity.alias("parity"), prefix.alias("prefix")).join(firsts, "set").where("id = first")
+                .select("id", "n", "parity", F.posexplode("prefix").alias("place", "token")).withColumn("part", part)
                 .withColumn("leader", F.min("id").over(same)).withColumn("others", F.count("*").over(same))
                 .where((F.col("others") > 1) | frequent))
-    postings = stored(postings.select("token", "id", "n", "place", "leader"), "line-words")
+    postings = stored(postings.select("token", "id", "n", "parity", "place", "leader"), "line-words")
 
-    def possible(n: Column, i: Column, m: Column, j: Column) -> Column:
-        return comparable(n, m, percent) & (F.least(n - i, m - j) >= overlap_needed(n, m, percent))
+    def possible(x: str, y: str) -> Column:
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        needed = overlap_needed(n, m, percent)
+        return (comparable(n, m, percent) & (F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= needed)
+                & (F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity"))) <= n + m - 2 * needed))
 
     # Most repeats resemble the earliest line that shares their rare words; only the rest needs all partners.
     leading = (postings.where(F.col("leader") < F.col("id")).groupBy("id", "leader").count()
@@ -74,7 +80,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
                    .select(F.col("a").alias("id")).distinct(), "repeats")
     later = postings.join(found, "id", "left_anti").alias("x")
     pairs = later.join(postings.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("y.id") < F.col("x.id"))
-                       & possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place")))
+                       & possible("x", "y"))
     rest = similar(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent).select("a")
     return exact.union(found).union(rest).distinct()
 
