@@ -296,7 +296,7 @@ def train(texts: DataFrame, text: str = "text") -> BigramModel:
 
         yield from counted(emit, keys_of)(batches)
 
-    ranges = max(1, min(shards, v + 1))
+    ranges = max(1, min(shards // 16, v + 1))  # every shard hands each range a few rows
     width = -(-(v + 1) // ranges)
 
     def merge(key, table):
