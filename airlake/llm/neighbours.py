@@ -199,7 +199,8 @@ def nearest(vectors: DataFrame, is_query, k: int, vector: str = "embedding", key
     own = first.select("same", F.col("id").alias("node"))
     asked = stored(marked.where(is_query(F.col("id"))).join(own, "same").select("id", "vector", "node"), "queries")
     starts = asked.select(F.col("node").alias("query"), F.col("node").alias("id")).distinct()
-    walkers = nodes.join(starts.select("id"), "id", "left_semi")
+    # A query has none of the added component, so its products with nodes are those of the vectors themselves.
+    walkers = nodes.join(starts.select("id"), "id", "left_semi").withColumn("vector", F.expr(f"concat(substring(vector, 1, {4 * dimension}), X'00000000')"))
     found = search(walkers, nodes, graph, k + 1, starts)
     pairs = (asked.withColumnRenamed("id", "query_id").join(found.select(F.col("query").alias("node"), F.explode("ids").alias("near")), "node")
              .join(own.withColumnRenamed("node", "near"), "near").select("query_id", F.col("vector").alias("asked"), "same"))
