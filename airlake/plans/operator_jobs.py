@@ -19,7 +19,7 @@ from airlake.plans.lake_jobs import database_folder, table_name, trusted_zone
 from airlake.schema import RAW_COLUMNS, TRUSTED_SCHEMA
 from airlake.sources import catalog
 from airlake.sources.trusted import read_trusted, write_trusted
-from airlake.sources.workspace import lake_folder
+from airlake.sources.workspace import run_folder
 
 
 def _body(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +101,7 @@ def label_limit(spark: SparkSession, root: str) -> DataFrame:
 
 def etl_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows the batch ETL wrote to the trusted zone, observed during the write."""
-    rows = write_trusted(trusted_readings(spark, root), f"{lake_folder(spark, root)}/trusted")
+    rows = write_trusted(trusted_readings(spark, root), run_folder(spark, "trusted"))
     return spark.createDataFrame([(rows,)], "rows bigint")
 
 

@@ -139,3 +139,28 @@ def test_lookup_pages_cover_every_row_in_bounded_pages(spark):
     assert any(o["value"] is None for o in objects)
     assert all(o["datetime_utc"].endswith("Z") or o["datetime_utc"][-6] in "+-" for o in objects)
     assert {o["datetime_local"][:10] for o in objects} == {"2024-03-01"}
+
+
+def test_results_survive_a_later_build_of_the_zone(spark, data_dir):
+    from airlake.plans import lake_jobs
+
+    root = f"{data_dir}/sf0.001"
+    first = lake_jobs.parquet_scan(spark, root)
+    lake_jobs.trusted_zone(spark, root)
+    assert first.count() == lake_jobs.parquet_scan(spark, root).count()
+
+
+def test_catalog_follows_a_moved_zone_and_forgets_vanished_partitions(spark, tmp_path):
+    import shutil
+
+    from airlake.sources import catalog
+
+    for place, n in (("one", 3), ("two", 5)):
+        spark.range(n).selectExpr("id", "concat('p', id) AS parameter").write.partitionBy("parameter").parquet(f"{tmp_path}/{place}")
+    schema = spark.read.parquet(f"{tmp_path}/one").schema
+    assert catalog.register_table(spark, "moved_zone", f"{tmp_path}/one", schema).count() == 3
+    assert catalog.register_table(spark, "moved_zone", f"{tmp_path}/two", schema).count() == 5
+    shutil.rmtree(f"{tmp_path}/two/parameter=p4")
+    catalog.recover_partitions(spark, "moved_zone")
+    assert spark.sql("SHOW PARTITIONS moved_zone").count() == 4
+    spark.sql("DROP TABLE moved_zone")
