@@ -14,7 +14,7 @@ import sys
 from airlake.plans import jobs, lake_jobs, operator_jobs
 
 _MODULES = (jobs, lake_jobs, operator_jobs)
-_HELPERS = {"landed_lines", "trusted_readings", "staged_readings", "trusted_zone", "table_name", "database_folder"}
+_HELPERS = {"staged_readings", "table_name", "database_folder"}
 
 
 def available_jobs() -> dict:

@@ -31,10 +31,12 @@ def parse_integer(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Text with surrounding blanks removed as a decimal number (double), else NULL.
 
-    ``NaN``, ``n/a``, ``Infinity`` and other words are not decimal numbers.
+    ``NaN``, ``n/a``, ``Infinity`` and other words are not decimal numbers, nor
+    is a number beyond the range of doubles.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def parse_utc(c: Column | str) -> Column:

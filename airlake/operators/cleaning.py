@@ -23,6 +23,9 @@ STAGED_SCALE = 6
 # Decimal places trusted values are rounded to before storage.
 TRUSTED_SCALE = 1
 
+# Raise it when cleaning gives other rows than before: zones built by earlier rules are then built anew.
+RULES = 2
+
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
     """Remove header lines repeated inside a file (``location_id`` equal to its own name)."""

@@ -44,9 +44,10 @@ def station_completeness(trusted: DataFrame) -> DataFrame:
         F.col("location_id").isNotNull() & F.col("parameter").isNotNull()
         & F.col("datetime_utc").isNotNull() & F.col("value").isNotNull()
     )
-    hour = F.floor(F.unix_micros("datetime_utc") / F.lit(3_600_000_000))
+    # One bit per hour of the day: an ordinary aggregate, unlike a distinct count.
+    hour = F.pmod(F.floor(F.unix_micros("datetime_utc") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
     out = rows.groupBy("location_id", "parameter", utc_date().alias("day")).agg(
-        F.count_distinct(hour).alias("hours")
+        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour))).cast("bigint").alias("hours")
     )
     return out.withColumn("pct", percent(F.col("hours"), F.lit(24)))
 

@@ -2,12 +2,14 @@
 
 Each job takes a session and the folder holding the lake's tables
 (``raw_readings``, ``sensor_logs``, ``stations``, ``measurements``) and returns
-a DataFrame. Trusted rows are rebuilt from the landed lines by the same
-cleaning the batch ETL applies, so every report sees the trusted zone exactly.
+a DataFrame. Reports read the trusted zone, which is built once per state of the
+landed files (``plans.zones``); quality jobs read the landed lines themselves.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +18,14 @@ from airlake.functions.parsing import parse_wall_clock_prefix
 from airlake.operators import association as assoc
 from airlake.operators import limits, model, profiles, quality
 from airlake.operators.cleaning import STAGED_SCALE, clean, drop_header_rows, stage_rows
+from airlake.plans.zones import landed_lines, trusted_readings
 from airlake.schema import TRUSTED_COLUMNS
-from airlake.sources.lines import EXPORT_LINES, latest_uploads, read_lines, read_table
+from airlake.sources.lines import EXPORT_LINES, read_table
 
 
 # Building blocks ---------------------------------------------------------------------------
 
 
-def landed_lines(spark: SparkSession, root: str, tables=None) -> DataFrame:
-    """Lines of the latest copy of every landed file, both layouts aligned by name."""
-    lines = read_lines(spark, root) if tables is None else read_lines(spark, root, tables)
-    return latest_uploads(lines)
-
-
-def trusted_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Trusted rows: every landed line of both layouts, cleaned."""
-    return clean(landed_lines(spark, root))
-
-
 def staged_readings(spark: SparkSession, root: str) -> DataFrame:
     """Export lines staged without trusted rounding (headers dropped, numbers parsed)."""
     return stage_rows(landed_lines(spark, root, (EXPORT_LINES,)))
@@ -102,7 +94,7 @@ def ols_humidity_um003(spark: SparkSession, root: str) -> DataFrame:
 def trendline_points(spark: SparkSession, root: str) -> DataFrame:
     """Each complete temperature/PM2.5 pair with its value on the fitted line."""
     trusted = trusted_readings(spark, root)
-    pairs = assoc.pair(trusted, "temperature", "pm25", "temperatura", "pm25")
+    pairs = assoc.aligned(trusted, "temperature", "pm25", "temperatura", "pm25")
     fit = assoc.linear_fit(assoc.pair_moments(trusted, "temperature", "pm25"))
     return assoc.trendline(pairs, fit, "temperatura", "pm25")
 
@@ -343,16 +335,16 @@ def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     return model.duplicate_readings(trusted_readings(spark, root))
 
 
-def station_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One station row per location from its latest line, registered at the latest landing time."""
+def station_dimension(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """One station row per location from its latest line, registered at ``as_of`` (default: the latest landing time)."""
     lines = landed_lines(spark, root)
-    return model.station_dimension(drop_header_rows(lines), _latest_landing(lines))
+    return model.station_dimension(drop_header_rows(lines), F.lit(as_of) if as_of else _latest_landing(lines))
 
 
-def measurement_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Trusted rows as the relational measurement fact, loaded at the latest landing time."""
+def measurement_fact(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Trusted rows as the relational measurement fact, loaded at ``as_of`` (default: the latest landing time)."""
     lines = landed_lines(spark, root)
-    return model.measurement_fact(clean(lines), _latest_landing(lines))
+    return model.measurement_fact(clean(lines), F.lit(as_of) if as_of else _latest_landing(lines))
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -14,12 +14,11 @@ from airlake.functions.labels import PERIOD_LABELS, limit_label, period_label
 from airlake.functions.parsing import parse_local, parse_utc
 from airlake.operators import association as assoc
 from airlake.operators import cleaning, limits, profiles
-from airlake.plans.jobs import landed_lines, trusted_readings
-from airlake.plans.lake_jobs import database_folder, table_name, trusted_zone
+from airlake.plans.lake_jobs import database_folder, table_name
+from airlake.plans.zones import landed_lines, trusted_build, trusted_readings, trusted_zone
 from airlake.schema import RAW_COLUMNS, TRUSTED_SCHEMA
 from airlake.sources import catalog
-from airlake.sources.trusted import read_trusted, write_trusted
-from airlake.sources.workspace import run_folder
+from airlake.sources.trusted import read_trusted
 
 
 def _body(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +100,7 @@ def label_limit(spark: SparkSession, root: str) -> DataFrame:
 
 def etl_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows the batch ETL wrote to the trusted zone, observed during the write."""
-    rows = write_trusted(trusted_readings(spark, root), run_folder(spark, "trusted"))
-    return spark.createDataFrame([(rows,)], "rows bigint")
+    return spark.createDataFrame([(trusted_build(spark, root).rows,)], "rows bigint")
 
 
 def parquet_write_partitioned(spark: SparkSession, root: str) -> DataFrame:

@@ -127,3 +127,50 @@ def test_history_from_the_dated_csv_landing_zone(spark):
         by_key.setdefault(r.file_path, []).append(r.value)
     assert {k: sorted(v) for k, v in by_key.items()} == {"2025/01/08/a.csv": ["30"], "2025/01/08/b.csv": ["40", "41"]}
     assert os.path.isdir(f"{base}/history")
+
+
+def _hourly(spark):
+    base = tempfile.mkdtemp(prefix="airlake-stream-")
+    return inc.MaintainedAggregate(spark, base, inc.hourly_partials, inc.hourly_combine, inc.hourly_output)
+
+
+def _profile(spark, *uploads):
+    p = hourly_profile(clean(lines_frame(spark, [r for u in uploads for r in u])))
+    return sorted(map(tuple, p.select("hour", "mean", "max", "min").collect()))
+
+
+def test_replayed_batch_counts_once_after_another_stream_merged(spark):
+    agg = _hourly(spark)
+    a, b = lines_frame(spark, UPLOADS[2]), lines_frame(spark, UPLOADS[3])
+    agg.handler("logs")(a, 0)
+    agg.handler("exports")(b, 0)
+    agg.handler("logs")(a, 0)
+    assert sorted(map(tuple, agg.read().collect())) == _profile(spark, UPLOADS[2], UPLOADS[3])
+
+
+def test_batch_stopped_before_its_state_was_recorded_is_merged_once(spark, monkeypatch):
+    agg = _hourly(spark)
+    agg.handler("exports")(lines_frame(spark, UPLOADS[0]), 0)
+    stopped = lines_frame(spark, UPLOADS[1])
+    with monkeypatch.context() as broken:
+        def stop(*args):
+            raise RuntimeError("stopped")
+
+        broken.setattr(agg, "_merge", stop)
+        try:
+            agg.handler("logs")(stopped, 0)
+        except RuntimeError:
+            pass
+    # The partials of the stopped batch wait while another stream goes on, also through a rebuild.
+    agg.handler("exports")(lines_frame(spark, UPLOADS[2] + UPLOADS[3]), 1)
+    assert sorted(map(tuple, agg.read().collect())) == _profile(spark, UPLOADS[2], UPLOADS[3])
+    agg.handler("logs")(stopped, 0)
+    assert sorted(map(tuple, agg.read().collect())) == _profile(spark, UPLOADS[2], UPLOADS[3])
+
+
+def test_first_batch_without_the_parameter(spark):
+    agg = _hourly(spark)
+    agg.handler("exports")(lines_frame(spark, _upload("d/x.csv", T0, ["1"], parameter="um003")), 0)
+    assert agg.read().collect() == []
+    agg.handler("exports")(lines_frame(spark, UPLOADS[3]), 1)
+    assert sorted(map(tuple, agg.read().collect())) == _profile(spark, UPLOADS[3])
