@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from airlake.llm.set_join import CELLS, comparable, overlap_needed, similar
 from airlake.llm.storage import stored
 from airlake.llm.text import whole, words
+from airlake.operators.sizing import BROADCAST_ROWS, small_side
 
 PERCENT = 80
 # Lines with fewer distinct words (headings, greetings, brackets) repeat by nature and stay.
 LEAST_WORDS = 5
 # Words whose cell holds 2 ** FREQUENT occurrences or more are looked up in SPLITS parts.
 FREQUENT, SPLITS = 17, 64
+# So many of a line's rarest words are looked up first, for the earliest line that has them.
+LEADING = 3
 
 
 def _numbered(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -36,9 +39,12 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     """
     lines = _numbered(docs, text, key).select("key", "version", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
     hashed = F.array_distinct(F.transform(words(F.lower("text")), lambda w: F.hash(w)))
+    # One bit for each of 64 kinds of word that the line has an odd number of: two lines
+    # differ in at least as many words as in bits.
+    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63))))
     # Filtered after it is stored: a filter before would hash every line twice.
-    sets = (stored(lines.select(F.struct("key", "version", "line").alias("id"), hashed.alias("tokens")), "lines")
-            .where(F.size("tokens") >= least).withColumn("set", F.xxhash64(F.sort_array("tokens"))))
+    sets = stored(lines.select(F.struct("key", "version", "line").alias("id"), hashed.alias("tokens"))
+                  .select("id", "tokens", F.xxhash64(F.sort_array("tokens")).alias("set"), parity.alias("parity")), "lines").where(F.size("tokens") >= least)
     cells = (sets.select(F.explode("tokens").alias("word")).groupBy(F.col("word").bitwiseAND(CELLS - 1).alias("cell"))
              .count().collect())  # CELLS rows at most
     classes = ["0"] * CELLS
@@ -51,36 +57,31 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         return F.shiftleft(F.get(frequency, word.bitwiseAND(CELLS - 1)), 32) + word.cast("long").bitwiseAND(0xFFFFFFFF)
 
     firsts = sets.groupBy("set").agg(F.min("id").alias("first"))
-    exact = sets.select("id", "set").join(firsts, "set").where(F.col("id") != F.col("first")).select("id")
+    exact = stored(sets.select("id", "set").join(firsts, "set").where(F.col("id") != F.col("first")).select("id"), "copies")
 
     n = F.size("tokens")
     prefix = F.slice(F.sort_array(F.transform("tokens", token)), 1, n - F.ceil(F.lit(percent) * n / 100).cast("int") + 1)
-    # One bit for each of 64 kinds of word that the line has an odd number of: two lines
-    # differ in at least as many words as in bits.
-    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63))))
-    frequent = F.shiftright("token", 32) > FREQUENT
-    part = F.when(frequent, F.pmod(F.xxhash64("id"), F.lit(SPLITS))).otherwise(0)
-    same = Window.partitionBy("token", "part")
-    postings = (sets.select("id", "set", n.alias("n"), parity.alias("parity"), prefix.alias("prefix")).join(firsts, "set").where("id = first")
-                .select("id", "n", "parity", F.posexplode("prefix").alias("place", "token")).withColumn("part", part)
-                .withColumn("leader", F.min("id").over(same)).withColumn("others", F.count("*").over(same))
-                .where((F.col("others") > 1) | frequent))
-    postings = stored(postings.select("token", "id", "n", "parity", "place", "leader"), "line-words")
-
-    def possible(x: str, y: str) -> Column:
-        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-        needed = overlap_needed(n, m, percent)
-        return (comparable(n, m, percent) & (F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place")) >= needed)
-                & (F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity"))) <= n + m - 2 * needed))
-
-    # Most repeats resemble the earliest line that shares their rare words; only the rest needs all partners.
-    leading = (postings.where(F.col("leader") < F.col("id")).groupBy("id", "leader").count()
-               .groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    found = stored(similar(leading.select(F.col("id").alias("a"), F.col("leader").alias("b")), sets, percent)
+    prefixes = stored(sets.join(small_side(exact), "id", "left_anti").select("id", n.alias("n"), "parity", prefix.alias("prefix")), "prefixes")
+
+    def possible(n: Column, m: Column, p: Column, q: Column) -> Column:
+        """Whether lengths and marks allow the similarity."""
+        return comparable(n, m, percent) & (F.bit_count(p.bitwiseXOR(q)) <= n + m - 2 * overlap_needed(n, m, percent))
+
+    # Most repeats resemble the earliest line that shares one of their rarest words; only the rest needs all partners.
+    part = F.when(F.shiftright("token", 32) > FREQUENT, F.pmod(F.xxhash64("id"), F.lit(SPLITS))).otherwise(0)
+    leading = (prefixes.select("id", "n", "parity", F.explode(F.slice("prefix", 1, LEADING)).alias("token")).withColumn("part", part)
+               .withColumn("first", F.min(F.struct("id", "n", "parity")).over(Window.partitionBy("token", "part")))
+               .where((F.col("first.id") < F.col("id")) & possible(F.col("n"), F.col("first.n"), F.col("parity"), F.col("first.parity"))))
+    found = stored(similar(leading.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(), sets, percent)
                    .select(F.col("a").alias("id")).distinct(), "repeats")
-    later = postings.join(found, "id", "left_anti").alias("x")
-    pairs = later.join(postings.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("y.id") < F.col("x.id"))
-                       & possible("x", "y"))
+
+    postings = ["id", "n", "parity", F.posexplode("prefix").alias("place", "token")]
+    x = prefixes.join(small_side(found), "id", "left_anti").select(*postings).alias("x")
+    y = prefixes.select(*postings).alias("y")
+    needed = overlap_needed(F.col("x.n"), F.col("y.n"), percent)
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("y.id") < F.col("x.id"))
+                   & possible(F.col("x.n"), F.col("y.n"), F.col("x.parity"), F.col("y.parity"))
+                   & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= needed))
     rest = similar(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent).select("a")
     return exact.union(found).union(rest).distinct()
 
@@ -91,8 +92,10 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
 
     A document of which nothing is left keeps an empty text; NULL stays NULL.
     """
-    gone = (repeated_lines(docs, text, key, percent, least).select("id.*").groupBy("key", "version")
-            .agg(F.collect_set("line").alias("gone")))
+    gone = stored(repeated_lines(docs, text, key, percent, least).select("id.*").groupBy("key", "version")
+                  .agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS:
+        gone = F.broadcast(gone)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     value = F.col("row")[text]
     joined = rows.join(gone, F.col("row")[key].eqNullSafe(gone["key"]) & (F.hash(whole(value)) == gone["version"]), "left")
