@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.llm.storage import stored
-from airlake.llm.tokenizing import Encoder, read_tokenizer
+from airlake.llm.tokenizing import encoder, read_tokenizer
 
 # Length classes of a sequence: a piece counts as long as the longest of its class.
 CLASSES = 256
@@ -111,11 +111,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, text:
     spec = read_tokenizer(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec)
+        tokens = encoder(spec)
         for batch in batches:
             rows = []
             for k, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(value.as_py(), end).astype("<u4")
+                ids = tokens.encode(value.as_py(), end).astype("<u4")
                 rows += [(k, i, min(capacity, len(ids) - i), zlib.crc32(ids[i:i + capacity].tobytes()), len(ids))
                          for i in range(0, len(ids), capacity)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)], names=names)

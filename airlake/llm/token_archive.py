@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.storage import stored
-from airlake.llm.tokenizing import Encoder, read_tokenizer
+from airlake.llm.tokenizing import encoder, read_tokenizer
 
 LANES, BLOCK = 64, 1 << 14
 # Documents share a segment until it holds so many tokens; a longer document has its own.
@@ -114,7 +114,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end: int, text: str = "text", key
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(spec), TaskContext.get().partitionId(), 0
+        tokens, part, before = encoder(spec), TaskContext.get().partitionId(), 0
         keys, ids, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -124,7 +124,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end: int, text: str = "text", key
 
         for batch in batches:
             for k, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoder.encode(value.as_py(), end)
+                found = tokens.encode(value.as_py(), end)
                 if size and size + len(found) > SEGMENT:
                     yield segment()
                     before, keys, ids, size = before + size, [], [], 0
