@@ -21,8 +21,8 @@ PERCENT = 80
 LEAST_WORDS = 5
 # Words whose cell holds 2 ** FREQUENT occurrences or more are looked up in SPLITS parts.
 FREQUENT, SPLITS = 17, 64
-# So many of a line's rarest words are looked up first, for the earliest line that has them.
-LEADING = 3
+# So many of a line's rarest words are looked up first, for the earliest line that has them and so many just before.
+LEADING, BEFORE = 3, 6
 
 
 def _numbered(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -67,10 +67,12 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         """Whether lengths and marks allow the similarity."""
         return comparable(n, m, percent) & (F.bit_count(p.bitwiseXOR(q)) <= n + m - 2 * overlap_needed(n, m, percent))
 
-    # Most repeats resemble the earliest line that shares one of their rarest words; only the rest needs all partners.
+    # Most repeats resemble the earliest line that shares one of their rarest words, or one just
+    # before them; only the rest needs all partners.
     part = F.when(F.shiftright("token", 32) > FREQUENT, F.pmod(F.xxhash64("id"), F.lit(SPLITS))).otherwise(0)
+    same, own = Window.partitionBy("token", "part").orderBy("id"), F.struct("id", "n", "parity")
     leading = (prefixes.select("id", "n", "parity", F.explode(F.slice("prefix", 1, LEADING)).alias("token")).withColumn("part", part)
-               .withColumn("first", F.min(F.struct("id", "n", "parity")).over(Window.partitionBy("token", "part")))
+               .select("id", "n", "parity", F.explode(F.array(F.first(own).over(same), *[F.lag(own, k).over(same) for k in range(1, BEFORE + 1)])).alias("first"))
                .where((F.col("first.id") < F.col("id")) & possible(F.col("n"), F.col("first.n"), F.col("parity"), F.col("first.parity"))))
     found = stored(similar(leading.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(), sets, percent)
                    .select(F.col("a").alias("id")).distinct(), "repeats")
