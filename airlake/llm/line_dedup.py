@@ -72,7 +72,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     part = F.when(F.shiftright("token", 32) > FREQUENT, F.pmod(F.xxhash64("id"), F.lit(SPLITS))).otherwise(0)
     same, own = Window.partitionBy("token", "part").orderBy("id"), F.struct("id", "n", "parity")
     leading = (prefixes.select("id", "n", "parity", F.explode(F.slice("prefix", 1, LEADING)).alias("token")).withColumn("part", part)
-               .select("id", "n", "parity", F.explode(F.array(F.first(own).over(same), *[F.lag(own, k).over(same) for k in range(1, BEFORE + 1)])).alias("first"))
+               .withColumn("earlier", F.array(F.first(own).over(same), *[F.lag(own, k).over(same) for k in range(1, BEFORE + 1)]))
+               .select("id", "n", "parity", F.explode("earlier").alias("first"))
                .where((F.col("first.id") < F.col("id")) & possible(F.col("n"), F.col("first.n"), F.col("parity"), F.col("first.parity"))))
     found = stored(similar(leading.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(), sets, percent)
                    .select(F.col("a").alias("id")).distinct(), "repeats")
