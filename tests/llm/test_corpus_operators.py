@@ -173,3 +173,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert out["b"].level == 1 and out["b"].errors == [] and out["b"].line == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"4"}'
     assert out["a"].errors == ["missing y", "no integer: x"]
     assert out["c"].errors == ["arguments are not JSON", "no result", "waits for itself"] and out[None].errors[0] == "unknown tool"
+
+
+def test_encoder_equals_the_library():
+    from tokenizers import Tokenizer
+
+    from airlake.llm.tokenizing import encoder, read_tokenizer
+
+    # Odd texts made up for the test: runs of white space, quotes, marks, NUL and special tokens' strings.
+    texts = ["", " ", "a  b", " a\t \tb", "\n\n\nx", "it's 'tis x' y's, z'.", "ab12.5!! ('q')", "é. ó!", "<|endoftext|>. b", "a\0b c", "ΑΣ. ½!"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = f"{os.environ['TOKENIZER_DIR']}/{name}"
+        library = Tokenizer.from_file(path)
+        library.encode_special_tokens = True
+        for text in texts:
+            assert encoder(read_tokenizer(path)).encode(text, 7).tolist() == [*library.encode(text, add_special_tokens=False).ids, 7]
