@@ -1,37 +1,24 @@
-"""Approximate nearest neighbours by inner product over a graph that NN-descent builds.
+"""Exact nearest neighbours by inner product.
 
-Equal vectors are one node. Random hyperplanes first deal the nodes into small
-blocks, several times over, and each node keeps its best partners within its
-blocks. Then neighbours of neighbours meet: every node gathers the vectors of
-its neighbours in both directions, and each of them learns of better ones among
-the others. Queries walk the finished graph greedily from the best nodes seen.
+Rows are dealt into parts and queries into groups, and every part meets every
+group in one matrix product. Each meeting hands on only a query's best rows, so
+what is shuffled stays small beside the products. No index decides what is
+compared: the result holds for any lengths, clusters and repeats of vectors. The
+products grow with queries times rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.llm.storage import stored
-
-NEIGHBOURS = 24
-TREES, BLOCK = 32, 1024
-ROUNDS = 3  # of neighbours' neighbours, at most
-SETTLED = 0.01  # share of changed neighbours below which the graph is finished
-WIDTH, HOPS = 32, 3  # nodes a query visits at each step, and steps
-UPDATE = "id long, ids array<long>, scores array<float>"
-
-
-def _arrays(ids: list[np.ndarray], scores: list[np.ndarray]) -> list[pa.Array]:
-    return [pa.array(ids, pa.list_(pa.int64())), pa.array(scores, pa.list_(pa.float32()))]
-
-
-def _vectors(column: pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(v, np.float32) for v in column.to_pylist()]) if len(column) else np.zeros((0, 0), np.float32)
+# Components held by one part of the rows and one group of queries, and the fewest parts.
+PART, GROUP, PARTS = 1 << 21, 1 << 22, 32
+# Products held at a time.
+PRODUCTS = 1 << 22
+FOUND = "query_id long, id long, score double"
 
 
 def usable(vectors: DataFrame, vector: str, key: str) -> DataFrame:
@@ -42,129 +29,45 @@ def usable(vectors: DataFrame, vector: str, key: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
 
 
-def best(updates: DataFrame, keep: int) -> DataFrame:
-    """Each node's ``keep`` best distinct partners of all its updates."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, scores = [], []
-            for node, own, s in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                own, s = own.values.to_numpy(zero_copy_only=False), s.values.to_numpy(zero_copy_only=False)
-                own, first = np.unique(own, return_index=True)
-                s = s[first]
-                order = np.lexsort((own, -s))[:keep]
-                ids.append(own[order])
-                scores.append(s[order])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *_arrays(ids, scores)], names=["id", "ids", "scores"])
-
-    return (updates.groupBy("id").agg(F.flatten(F.collect_list("ids")).alias("ids"), F.flatten(F.collect_list("scores")).alias("scores"))
-            .mapInArrow(run, UPDATE))
-
-
-def _meet(groups: DataFrame, keep: int) -> DataFrame:
-    """Within each row's members (id, vector, floor), every member's best others that beat its floor."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members in batch.column(0):
-                members = members.values
-                node = members.field("id").to_numpy()
-                if len(node) < 2:
-                    continue
-                v, floor = _vectors(members.field("vector")), members.field("floor").to_numpy()
-                for low in range(0, len(node), 1024):
-                    s = v[low:low + 1024] @ v.T
-                    s[np.arange(len(s)), np.arange(low, low + len(s))] = -np.inf
-                    k = min(keep, len(node) - 1)
-                    top = np.argpartition(-s, k - 1, axis=1)[:, :k]
-                    found = np.take_along_axis(s, top, axis=1)
-                    better = found > floor[low:low + 1024, None]
-                    rows = np.flatnonzero(better.any(axis=1))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(node[low + rows]), *_arrays([node[top[i][better[i]]] for i in rows], [found[i][better[i]] for i in rows])],
-                        names=["id", "ids", "scores"])
-
-    return groups.mapInArrow(run, UPDATE)
-
-
-def build_graph(nodes: DataFrame, dimension: int, keep: int = NEIGHBOURS, seed: int = 7) -> DataFrame:
-    """(id, ids, scores): near neighbours of every node (id, vector as packed 32-bit floats)."""
-    n = nodes.count()
-    depth = max(0, int(np.ceil(np.log2(max(n, 1) / BLOCK))))
-    planes = np.random.default_rng(seed).normal(size=(TREES, depth, dimension)).astype(np.float32)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            v = _vectors(batch.column(1))
-            codes = [((v @ planes[t].T > 0) @ (1 << np.arange(depth))).astype(np.int64) if depth else np.zeros(len(v), np.int64) for t in range(TREES)]
-            for tree, code in enumerate(codes[:TREES if depth else 1]):
-                yield pa.RecordBatch.from_arrays([pa.array(code * TREES + tree), *batch.columns], names=["block", "id", "vector"])
-
-    dealt = nodes.select("id", "vector").mapInArrow(deal, "block long, id long, vector binary")
-    # A block of many alike vectors is dealt on at random; the rounds below connect its parts.
-    sizes = dealt.groupBy("block").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
-    member = F.struct("id", "vector", F.lit(float("-inf")).cast("float").alias("floor"))
-    blocks = (dealt.join(sizes, "block").groupBy("block", F.pmod(F.xxhash64("id", "block"), "parts").alias("part"))
-              .agg(F.collect_list(member).alias("members")).select("members"))
-    graph = stored(best(_meet(blocks, keep), keep), "graph")
-    for _ in range(ROUNDS if depth else 0):
-        ahead = graph.select("id", F.explode("ids").alias("other"))
-        # Of those that name a node as their neighbour, a seeded choice of as many as it names itself.
-        order = Window.partitionBy("id").orderBy(F.xxhash64("other", "id"))
-        behind = (ahead.select(F.col("other").alias("id"), F.col("id").alias("other")).withColumn("rank", F.row_number().over(order))
-                  .where(F.col("rank") <= keep).drop("rank"))
-        floors = graph.select(F.col("id").alias("other"), F.when(F.size("scores") >= keep, F.array_min("scores"))
-                              .otherwise(F.lit(float("-inf")).cast("float")).alias("floor"))
-        known = nodes.select(F.col("id").alias("other"), "vector").join(floors, "other", "left").fillna({"floor": float("-inf")})
-        groups = (ahead.union(behind).distinct().join(known, "other")
-                  .groupBy("id").agg(F.collect_list(F.struct(F.col("other").alias("id"), "vector", "floor")).alias("members")).select("members"))
-        after = stored(best(_meet(groups, 8).union(graph), keep), "graph")
-        changed = (after.join(graph.select("id", F.col("ids").alias("old")), "id", "left")
-                   .agg(F.sum(F.size(F.array_except("ids", F.coalesce("old", F.array().cast("array<long>")))))).first()[0] or 0)
-        graph = after
-        if changed < SETTLED * keep * n:
-            break
-    return graph
-
-
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, keep: int, starts: DataFrame | None = None) -> DataFrame:
-    """(query, ids, scores): the best nodes found for each query (id, vector), by a greedy walk.
-
-    ``starts`` (query, id) are the first nodes seen; without them every walk starts from a few fixed nodes.
-    """
-    back = (graph.select(F.col("id").alias("other"), F.explode("ids").alias("id"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("other", "id"))))
-            .where(F.col("rank") <= NEIGHBOURS).groupBy("id").agg(F.collect_list("other").alias("back")))
-    links = stored(graph.join(back, "id", "left").select("id", F.array_union("ids", F.coalesce("back", F.array().cast("array<long>"))).alias("ids")), "links")
-    if starts is None:
-        few = F.broadcast(nodes.orderBy(F.xxhash64("id")).limit(4 * WIDTH).groupBy().agg(F.collect_list("id").alias("ids")).select(F.lit(0).alias("all"), "ids"))
-        starts = queries.withColumn("all", F.lit(0)).join(few, "all").select(F.col("id").alias("query"), F.explode("ids").alias("id"))
-    asked = queries.select(F.col("id").alias("query"), F.col("vector").alias("asked"))
-    seen = None
-    fresh = starts.select("query", "id").distinct()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, scores = [], []
-            for q, members in zip(_vectors(batch.column(1)), batch.column(2)):
-                ids.append(members.values.field("id").to_numpy())
-                scores.append(_vectors(members.values.field("vector")) @ q)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *_arrays(ids, scores)], names=["id", "ids", "scores"])
-
-    for hop in range(HOPS + 1):
-        met = (fresh.join(nodes.select("id", "vector"), "id").groupBy("query").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-               .join(asked, "query").select("query", "asked", "members").mapInArrow(score, UPDATE))
-        # All nodes met stay in the list, so none is scored twice.
-        seen = stored((met if seen is None else met.union(seen.select("id", "ids", "scores"))).groupBy("id")
-                      .agg(F.flatten(F.collect_list("ids")).alias("ids"), F.flatten(F.collect_list("scores")).alias("scores"))
-                      .withColumn("hop", F.lit(hop)), "walk")
-        if hop == HOPS:
-            break
-        ranked = F.slice(F.sort_array(F.arrays_zip(F.col("scores").alias("s"), F.col("ids").alias("i")), asc=False), hop * WIDTH // 2 + 1, WIDTH)
-        around = (seen.select(F.col("id").alias("query"), F.explode(F.transform(ranked, lambda x: x["i"])).alias("id"))
-                  .join(links, "id").select("query", F.explode("ids").alias("id")).distinct())
-        fresh = around.join(seen.select(F.col("id").alias("query"), F.explode("ids").alias("id")), ["query", "id"], "left_anti")
-    return best(seen.select("id", "ids", "scores"), keep).withColumnRenamed("id", "query")
+def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a table (id, vector)."""
+    column = table.column("vector").combine_chunks()
+    return table.column("id").to_numpy(), column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _few_copies(ids: np.ndarray, v: np.ndarray, keep: int) -> np.ndarray:
+    """Places of the ``keep`` smallest ids of every distinct vector: no other copy can be among the best."""
+    _, same = np.unique(np.ascontiguousarray(v).view(f"V{v.shape[1] * v.itemsize}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, same))
+    first = np.flatnonzero(np.r_[True, np.diff(same[order]) != 0])
+    place = np.arange(len(ids)) - np.repeat(first, np.diff(np.r_[first, len(ids)]))
+    return order[place < keep]
+
+
+def best_of(asked: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query id, id, score) of each query's ``k`` best rows but itself; ties go to the smaller id."""
+    few = _few_copies(*rows, k + 1)
+    ids, v = rows[0][few], rows[1][few]
+    longest = np.sqrt((v * v).sum(axis=1).max())
+    out = []
+    step = max(1, PRODUCTS // len(ids))
+    for low in range(0, len(asked[0]), step):
+        own, q = asked[0][low:low + step], asked[1][low:low + step]
+        s = q @ v.T
+        # The matrix product rounds equal vectors differently by their place, so all within its error are scored again.
+        error = 4 * v.shape[1] * np.finfo(float).eps * longest * np.sqrt((q * q).sum(axis=1))
+        least = np.partition(s, len(ids) - k - 1, axis=1)[:, len(ids) - k - 1] - error if len(ids) > k + 1 else np.full(len(q), -np.inf)
+        a, b = np.nonzero(s >= least[:, None])
+        other = own[a] != ids[b]
+        a, b = a[other], b[other]
+        score = np.zeros(len(a))
+        for i in range(v.shape[1]):
+            score += q[a, i] * v[b, i]
+        order = np.lexsort((ids[b], -score, a))
+        a, b, score = a[order], b[order], score[order]
+        top = np.arange(len(a)) - np.searchsorted(a, a) < k
+        out.append((own[a[top]], ids[b[top]], score[top]))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def nearest(vectors: DataFrame, is_query, k: int, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
@@ -175,36 +78,27 @@ def nearest(vectors: DataFrame, is_query, k: int, vector: str = "embedding", key
     part, nor do those of another length than most. Of rows that repeat an id one counts.
     """
     rows = usable(vectors, vector, key)
-    dimension = rows.agg(F.mode(F.size("vector"))).first()[0]
+    dimension, n = rows.agg(F.mode(F.size("vector")), F.count("*")).first()
     if not dimension:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
     rows = rows.where(F.size("vector") == dimension).groupBy("id").agg(F.max("vector").alias("vector"))
-    longest = float(rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()[0])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            v = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-            # One more component gives all nodes one length, so near in angle is large in product.
-            rest = np.sqrt(np.maximum(longest - (v * v).sum(axis=1), 0) / longest)
-            full = np.column_stack([v / np.sqrt(longest), rest]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in full], pa.binary())], names=["id", "vector"])
-
-    same = F.xxhash64("vector")
-    marked = stored(rows.withColumn("same", same), "vectors")
-    # Of equal vectors only the k + 1 smallest ids can be among anyone's nearest.
-    members = stored(marked.withColumn("place", F.row_number().over(Window.partitionBy("same").orderBy("id"))).where(F.col("place") <= k + 1), "members")
-    first = members.where("place = 1")
-    nodes = stored(first.select("id", "vector").mapInArrow(pack, "id long, vector binary"), "nodes")
-    graph = build_graph(nodes, dimension + 1)
-    own = first.select("same", F.col("id").alias("node"))
-    asked = stored(marked.where(is_query(F.col("id"))).join(own, "same").select("id", "vector", "node"), "queries")
-    starts = asked.select(F.col("node").alias("query"), F.col("node").alias("id")).distinct()
-    # A query has none of the added component, so its products with nodes are those of the vectors themselves.
-    walkers = nodes.join(starts.select("id"), "id", "left_semi").withColumn("vector", F.expr(f"concat(substring(vector, 1, {4 * dimension}), X'00000000')"))
-    found = search(walkers, nodes, graph, k + 1, starts)
-    pairs = (asked.withColumnRenamed("id", "query_id").join(found.select(F.col("query").alias("node"), F.explode("ids").alias("near")), "node")
-             .join(own.withColumnRenamed("node", "near"), "near").select("query_id", F.col("vector").alias("asked"), "same"))
-    product = F.aggregate(F.zip_with("asked", "vector", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
-    scored = pairs.join(members.select("same", "id", "vector"), "same").where("id <> query_id").select("query_id", "id", product.alias("score"))
+    asked = rows.where(is_query(F.col("id")))
+    parts = max(PARTS, -(-n * dimension // PART))
+    groups = max(1, -(-asked.count() * dimension // GROUP))
+
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def dealt(count: int):
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+    left = asked.select("id", "vector", dealt(groups).alias("group"), every(parts).alias("part"))
+    right = rows.select("id", "vector", dealt(parts).alias("part"), every(groups).alias("group"))
+
+    def meet(queries: pa.Table, others: pa.Table) -> pa.Table:
+        found = best_of(_matrix(queries), _matrix(others), k) if len(queries) and len(others) else ([], [], [])
+        return pa.table([pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "id", "score"])
+
+    found = left.groupBy("part", "group").cogroup(right.groupBy("part", "group")).applyInArrow(meet, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -163,6 +163,21 @@ def test_nearest_matches_brute_force(spark):
         assert own.sort_values("rank")["id"].tolist() == np.lexsort((np.arange(300), -score))[:5].tolist()
 
 
+def test_nearest_holds_beside_long_and_clustered_vectors(spark):
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(9000, 16))
+    v[:3000] = v[0] + 0.01 * v[:3000]  # a tight cluster of a third of the rows
+    v[3000] *= 10_000
+    v[4000:4100] = v[4000]
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = nearest(rows, lambda i: i % 100 == 0, 20).toPandas()
+    assert len(got) == 90 * 20
+    for q, own in got.groupby("query_id"):
+        score = (v * v[q]).sum(axis=1)
+        score[q] = -np.inf
+        assert own.sort_values("rank")["id"].tolist() == np.lexsort((np.arange(len(v)), -score))[:20].tolist()
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame(
         [(1, 1, "b", "add", '{"y": 2, "x": 1}', ["a"]), (1, 1, "a", "add", '{"x": "1"}', None), (1, 2, "c", "add", "{", ["c"]), (1, 2, None, "none", "{}", None)],
