@@ -17,8 +17,10 @@ from airlake.llm.text import whole, words
 from airlake.operators.sizing import BROADCAST_ROWS, small_side
 
 PERCENT = 80
-# Lines with fewer distinct words (headings, greetings, brackets) repeat by nature and stay.
-LEAST_WORDS = 5
+# Lines with fewer distinct words are too few words to be similar: only exact copies of them go, and
+# of those only lines of so many characters, as short ones (headings, greetings, brackets) repeat by nature.
+LEAST_WORDS, LEAST_CHARACTERS = 5, 20
+SPACE = " \t\r\x0b\x0c"
 # Words whose cell holds 2 ** FREQUENT occurrences or more are looked up in SPLITS parts.
 FREQUENT, SPLITS = 17, 64
 # So many of a line's rarest words are looked up first, for the earliest line that has them and so many just before.
@@ -31,9 +33,13 @@ def _numbered(docs: DataFrame, text: str, key: str) -> DataFrame:
     return docs.select(F.col(f"`{key}`").alias("key"), F.hash(value).alias("version"), value.alias("text"))
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT, least: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT, least: int = LEAST_WORDS,
+                   least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """(id) of every line similar to an earlier one: STRUCT(key, version, line), which is also the order of lines.
 
+    Lines of fewer than ``least`` distinct words count as similar when they are equal but for white
+    space around them and have ``least_characters`` or more; text without spaces is such a line.
+
     Every line is compared with all earlier lines, removed ones included, so the
     result does not depend on the order of work.
     """
@@ -42,9 +48,13 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     # One bit for each of 64 kinds of word that the line has an odd number of: two lines
     # differ in at least as many words as in bits.
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63))))
+    bare = F.btrim("text", F.lit(SPACE))
+    copy = F.when(F.length(bare) >= least_characters, F.xxhash64(bare))
+    alike = F.when(F.size("tokens") >= least, F.xxhash64(F.sort_array("tokens"))).otherwise(F.col("copy"))
     # Filtered after it is stored: a filter before would hash every line twice.
-    sets = stored(lines.select(F.struct("key", "version", "line").alias("id"), hashed.alias("tokens"))
-                  .select("id", "tokens", F.xxhash64(F.sort_array("tokens")).alias("set"), parity.alias("parity")), "lines").where(F.size("tokens") >= least)
+    every = stored(lines.select(F.struct("key", "version", "line").alias("id"), hashed.alias("tokens"), copy.alias("copy"))
+                   .select("id", "tokens", alike.alias("set"), parity.alias("parity")), "lines")
+    sets = every.where(F.size("tokens") >= least)
     cells = (sets.select(F.explode("tokens").alias("word")).groupBy(F.col("word").bitwiseAND(CELLS - 1).alias("cell"))
              .count().collect())  # CELLS rows at most
     classes = ["0"] * CELLS
@@ -56,8 +66,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         """The word's frequency class above its hash, so that rare words sort first."""
         return F.shiftleft(F.get(frequency, word.bitwiseAND(CELLS - 1)), 32) + word.cast("long").bitwiseAND(0xFFFFFFFF)
 
-    firsts = sets.groupBy("set").agg(F.min("id").alias("first"))
-    exact = stored(sets.select("id", "set").join(firsts, "set").where(F.col("id") != F.col("first")).select("id"), "copies")
+    copies = every.where("set IS NOT NULL").select("id", "set")
+    firsts = copies.groupBy("set").agg(F.min("id").alias("first"))
+    exact = stored(copies.join(firsts, "set").where(F.col("id") != F.col("first")).select("id"), "copies")
 
     n = F.size("tokens")
     prefix = F.slice(F.sort_array(F.transform("tokens", token)), 1, n - F.ceil(F.lit(percent) * n / 100).cast("int") + 1)
@@ -90,12 +101,12 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT,
-                           least: int = LEAST_WORDS) -> DataFrame:
+                           least: int = LEAST_WORDS, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts; the other columns and all rows stay.
 
     A document of which nothing is left keeps an empty text; NULL stays NULL.
     """
-    gone = stored(repeated_lines(docs, text, key, percent, least).select("id.*").groupBy("key", "version")
+    gone = stored(repeated_lines(docs, text, key, percent, least, least_characters).select("id.*").groupBy("key", "version")
                   .agg(F.collect_set("line").alias("gone")), "repeated-lines")
     if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS:
         gone = F.broadcast(gone)

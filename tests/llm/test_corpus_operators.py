@@ -61,6 +61,13 @@ def test_later_repeats_of_lines_go(spark):
     assert out == {1: rows[0][1], 2: "new words stand here alone today", 3: "", 4: None}
 
 
+def test_exact_copies_of_long_lines_of_few_words_go(spark):
+    unspaced, few = "这是为测试编写的一整段没有空格的文字，它在后面的文档中再次出现。", "extraordinarily long-winded heading"
+    rows = [(1, f"{unspaced}\n{few}\n}}\n{' ' * 30}"), (2, f"{few} \n}}\n{' ' * 30}\n{unspaced}"), (3, f"{unspaced}另\nshort line\nshort line")]
+    out = dict(without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert out == {1: rows[0][1], 2: f"}}\n{' ' * 30}", 3: rows[2][1]}
+
+
 def test_sketches_estimate_likeness(spark):
     rng = random.Random(5)
     long = sentence(rng, 4000)
