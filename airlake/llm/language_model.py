@@ -1,11 +1,11 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and read by memory map.
-
-Counting runs in two shuffles of packed number arrays. Words are first counted
-by hash; a word's rank among the sorted hashes is its number. Word pairs are
-then counted as 64-bit keys (context number, word number), dealt to shards by
-their place in the context's share of all tokens, so a word that makes up a
-third of the corpus spreads over a third of the shards. Every shard is one file
-of sorted keys with its counts in a folder that all workers mount; writing a
+"""Interpolated modified Kneser-Ney model of n-grams, counted in Spark and read by memory map.
+
+Words are first counted by hash; a word's rank among the sorted hashes is its
+number. N-grams of the highest order are then counted as rows of word numbers,
+dealt to shards by a 64-bit hash of the whole n-gram, so no frequent word or
+context falls to one shard. Each order's distinct n-grams give the order below
+its counts: in how many ways an n-gram is preceded. Every shard is one file of
+sorted hashes with its counts in a folder that all workers mount; writing a
 shard again gives the same file, so a lost executor costs only its tasks.
 """
 
@@ -22,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.hashing import word_hashes
+from airlake.llm.hashing import scramble, word_hashes
 from airlake.llm.storage import stored
 from airlake.sources.workspace import run_folder
 
-END, START = np.uint64(0x656E64), np.uint64(0x7374617274)
+END = np.uint64(0x656E64)
+ORDER = 3
+# Tokens whose n-grams one shard holds, and the fewest shards.
+SHARD, SHARDS = 1 << 21, 32
 # Tokens a task counts before it hands the counts on.
 BUFFER = 1 << 22
 BLOCK = "shard int, keys binary, counts binary"
@@ -108,7 +111,7 @@ def counted(emit: Callable[[np.ndarray], pa.RecordBatch], keys_of: Callable[[pa.
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words by number: shards of sorted hashes with token counts. START is the number after the last word."""
+    """Words by number: shards of sorted hashes with token counts. The number after the last word stands for a text's start."""
 
     folder: str
     offsets: tuple[int, ...]  # number of the first word of each shard, then the number of words
@@ -200,57 +203,88 @@ def discounts(n: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.05), k - 0.05) for k, d in ((1, one), (2, two), (3, three)))
 
 
+def grams_of(word: np.ndarray, at: np.ndarray, order: int, start: int) -> np.ndarray:
+    """A row for each token: the ``order`` - 1 tokens before it in its text, filled up with ``start``, and itself."""
+    place = np.arange(len(word)) - np.repeat(at[:-1], np.diff(at))
+    out = np.full((len(word), order), start, np.uint32)
+    for back in range(min(order, len(word))):
+        out[back:, order - 1 - back] = np.where(place[back:] >= back, word[:len(word) - back], start)
+    return out
+
+
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every row of word numbers; 0 for rows without words."""
+    out = np.zeros(len(grams), np.uint64)
+    for column in grams.T:
+        out = scramble(out * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64) + np.uint64(1))
+    return out
+
+
+def summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, where each first stood, and their summed counts (numbers or rows of them)."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    return ordered[first], order[first], np.add.reduceat(counts[order], first, axis=0)
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
+def _small(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max())))
+
+
 @dataclass(frozen=True)
-class BigramModel:
+class NgramModel:
     """Where the arrays lie, and the few numbers beside them."""
 
     words: Vocabulary
-    sizes: tuple[int, ...]  # pairs in each shard
-    firsts: tuple[int, ...]  # first key of each shard that has pairs
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    kinds: tuple[int, int, int]  # words with 1, 2 and more distinct left neighbours
+    shards: int
+    filled: frozenset[str]  # shards that have files
+    discounts: tuple[tuple[float, float, float], ...]  # of each order from 1
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
+
+    def find(self, kind: str, hashes: np.ndarray, width: int) -> np.ndarray:
+        """The ``width`` numbers kept for each hash, zeros for unknown ones. Shards are mapped only while they are read."""
+        asked, back = np.unique(hashes, return_inverse=True)
+        out = np.zeros((len(asked), width), np.int64)
+        cuts = np.searchsorted(shard_of(asked, self.shards), np.arange(self.shards + 1))
+        for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            name = f"{kind}-{shard}"
+            if a < b and name in self.filled:
+                have, n = read_array(self.words.folder, name, "hash"), read_array(self.words.folder, name, "count")
+                at = np.minimum(np.searchsorted(have, asked[a:b]), len(have) - 1)
+                hit = have[at] == asked[a:b]
+                out[a:b][hit] = n[at[hit]].reshape(-1, width)
+        return out[back]
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """Of each row's last word after the words before it."""
+        p = np.full(len(grams), 1 / (self.words.size + 1))  # an equal share for every word and one unknown
+        for k, discount in enumerate(self.discounts, 1):
+            own = grams[:, self.order - k:]
+            n = self.find(f"grams{k}", gram_hashes(own), 1)[:, 0]
+            context = self.find(f"contexts{k}", gram_hashes(own[:, :-1]), 4)
+            kept = n - np.array([0, *discount])[np.minimum(n, 3)]
+            p = np.where(context[:, 0] > 0, (kept + context[:, 1:] @ np.array(discount) * p) / np.maximum(context[:, 0], 1), p)
+        return p
 
     def scorer(self) -> Callable[[pa.Array], dict[str, np.ndarray]]:
         """Scores texts by the mapped arrays; opened once per task."""
-        folder, v = self.words.folder, self.words.size
+        v = self.words.size
         known, count = self.words.load()
-        used = [i for i, n in enumerate(self.sizes) if n]
-        pairs = [(read_array(folder, f"pairs-{i}", "key"), read_array(folder, f"pairs-{i}", "count")) for i in used]
-        firsts = np.array(self.firsts, np.uint64)
-        left, after = read_array(folder, "left", "n"), [read_array(folder, "after", f"n{k}") for k in (1, 2, 3)]
-        distinct = max(sum(self.sizes), 1)
-        spread = sum(d * n for d, n in zip(self.word_discounts, self.kinds)) / distinct if v else 1.0
-        less, less_word = np.array([0, *self.pair_discounts]), np.array([0, *self.word_discounts])
-
-        def count_pairs(keys: np.ndarray) -> np.ndarray:
-            asked, back = np.unique(keys, return_inverse=True)
-            out = np.zeros(len(asked), np.int64)
-            cuts = [0, *np.searchsorted(asked, firsts[1:]), len(asked)] if pairs else []
-            for (have, n), a, b in zip(pairs, cuts, cuts[1:]):
-                if a < b:
-                    at = np.minimum(np.searchsorted(have, asked[a:b]), len(have) - 1)
-                    out[a:b] = np.where(have[at] == asked[a:b], n[at], 0)
-            return out[back]
 
         def score(column: pa.Array) -> dict[str, np.ndarray]:
             hashes, at = tokens(column)
             word = self.words.numbers(hashes, known)
-            context = np.r_[np.int64(v), word[:-1]] if len(word) else word
-            context[at[:-1]] = v
-            seen, w, h = word >= 0, np.maximum(word, 0), np.maximum(context, 0)
-            c = np.where(seen, count[w], 0) if v else np.zeros(len(word))
-            # Words by their distinct left neighbours, over an equal share for every word and one unknown.
-            n_left = np.where(seen, left[w], 0) if v else np.zeros(len(word), np.int64)
-            lower = (n_left - less_word[np.minimum(n_left, 3)]) / distinct + spread / (v + 1)
-            both = seen & (context >= 0)
-            n_pair = np.zeros(len(word), np.int64)
-            n_pair[both] = count_pairs((h[both].astype(np.uint64) << np.uint64(32)) | w[both].astype(np.uint64))
-            followed = np.where(context == v, self.words.texts, count[np.minimum(h, max(v - 1, 0))] if v else 0)
-            rest = sum(d * a[h] for d, a in zip(self.pair_discounts, after)) if v else np.zeros(len(word))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                p = (n_pair - less[np.minimum(n_pair, 3)]) / followed + rest / followed * lower
-            p = np.where((context >= 0) & (followed > 0), p, lower)
+            seen = word >= 0
+            c = np.where(seen, count[np.maximum(word, 0)], 0) if v else np.zeros(len(word))
+            p = self.probabilities(grams_of(np.where(seen, word, v + 1), at, self.order, v))
             base = np.log10((c + 0.5) / (self.words.total + 0.5 * (v + 1)))
             total = lambda x: np.add.reduceat(x, at[:-1]) if len(at) > 1 else np.zeros(0)
             return {"n_tokens": np.diff(at), "n_known": total(seen.astype(np.int64)), "base_score": total(base), "score": total(np.log10(p))}
@@ -258,99 +292,81 @@ class BigramModel:
         return score
 
 
-def train(texts: DataFrame, text: str = "text") -> BigramModel:
-    """Learn from every whole text; NULL counts as empty, and every text ends with an end token.
+def train(texts: DataFrame, text: str = "text", order: int = ORDER) -> NgramModel:
+    """Learn n-grams of up to ``order`` words from every whole text; NULL counts as empty, and every text ends with an end token.
 
     Without any text the model gives every token the same probability.
     """
+    if order < 1:
+        raise ValueError("the order must be 1 or more")
     spark = texts.sparkSession
-    folder = mounted(run_folder(spark, "bigrams"))
+    folder = mounted(run_folder(spark, "ngrams"))
     column = texts.select(F.col(f"`{text}`").cast("string").alias("text"))
     words = learn_vocabulary(column, folder)
-    v, shards = words.size, _parts(texts)
-    if v >= 1 << 32:
-        raise ValueError("over 2 ** 32 distinct words do not fit the pair keys")
-
-    def shares() -> tuple[np.ndarray, np.ndarray]:
-        _, count = words.load()
-        follows = np.r_[count, words.texts].astype(np.float64)
-        return follows, np.cumsum(follows) - follows
+    v, shards = words.size, max(SHARDS, -(-words.total // SHARD))
+    if v + 2 > 1 << 32:
+        raise ValueError("over 2 ** 32 distinct words do not fit the word numbers")
 
-    def pairs_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, _ = words.load()
-        follows, before = shares()
-        whole = float(follows.sum())
 
-        def keys_of(column: pa.Array) -> np.ndarray:
+        def grams(column: pa.Array) -> np.ndarray:
             hashes, at = tokens(column)
-            word = words.numbers(hashes, known).astype(np.uint64)
-            context = np.r_[np.uint64(v), word[:-1]] if len(word) else word
-            context[at[:-1]] = v
-            return (context << np.uint64(32)) | word
-
-        def emit(keys: np.ndarray) -> pa.RecordBatch:
-            keys, counts = tally(keys)
-            h, w = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.float64)
-            place = (before[h] + follows[h] * (w / (v + 1))) / whole
-            return blocks(np.minimum((place * shards).astype(np.int64), shards - 1), keys, counts)
-
-        yield from counted(emit, keys_of)(batches)
-
-    ranges = max(1, min(shards // 16, v + 1))  # every shard hands each range a few rows
-    width = -(-(v + 1) // ranges)
-
-    def merge(key, table):
-        """Write the shard; hand on, by word, distinct left neighbours (field 0) and followers with counts 1, 2, more (1 to 3)."""
-        shard = key[0].as_py()
-        keys, counts = tally(joined(table, "keys", np.uint64), joined(table, "counts", np.uint32).astype(np.int64))
-        write_arrays(folder, f"pairs-{shard}", key=keys, count=counts.astype(np.uint32))
-        kinds = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-        out = [pa.table({"shard": pa.array([-1 - shard], pa.int32()), "field": pa.array([0], pa.int32()),
-                         "keys": [np.array([len(keys), *kinds], np.int64).tobytes()], "counts": [keys[:1].tobytes()]}, schema=stats)]
-        h, w = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
-        for field, who in ((0, w), (1, h[counts == 1]), (2, h[counts == 2]), (3, h[counts >= 3])):
-            who, n = tally(who)
-            rows = blocks((who // np.uint64(width)).astype(np.int64), who.astype(np.uint32), n)
-            out.append(pa.table([rows["shard"], pa.array([field] * rows.num_rows, pa.int32()), rows["keys"], rows["counts"]], schema=stats))
-        return pa.concat_tables(out)
-
-    stats = pa.schema([("shard", pa.int32()), ("field", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-    merged = stored(column.mapInArrow(pairs_task, BLOCK).groupBy("shard")
-                    .applyInArrow(merge, "shard int, field int, keys binary, counts binary"), "bigram-stats")
-    sizes, firsts, kinds = [0] * shards, {}, np.zeros(4, np.int64)
-    for r in merged.where("shard < 0").collect():
-        n, *own = np.frombuffer(r["keys"], np.int64)
-        sizes[-1 - r["shard"]] = int(n)
-        kinds += own
-        if n:
-            firsts[-1 - r["shard"]] = int(np.frombuffer(r["counts"], np.uint64)[0])
-
-    _place(folder, "left", [v + 1], {"n": np.int64})
-    _place(folder, "after", [v + 1], {"n1": np.uint32, "n2": np.uint32, "n3": np.uint32})
-
-    def gather(key, table):
-        part = key[0].as_py()
-        low, high = part * width, min((part + 1) * width, v + 1)
-        fields = np.array(table.column("field").to_pylist())
-        kinds = []
-        for field, (name, column) in enumerate((("left", "n"), ("after", "n1"), ("after", "n2"), ("after", "n3"))):
-            own = table.filter(pa.array(fields == field))
-            n = np.bincount(joined(own, "keys", np.uint32).astype(np.int64) - low, joined(own, "counts", np.uint32), high - low)
-            out = np.load(f"{folder}/{name}.{column}.npy", mmap_mode="r+")
-            out[low:high] = n.astype(out.dtype)
-            out.flush()
-            if field == 0:
-                kinds = np.bincount(np.minimum(n.astype(np.int64), 5), minlength=6)[1:6].tolist()
-        return pa.table({"n": pa.array([kinds], pa.list_(pa.int64()))})
-
-    total = np.zeros(5, np.int64)
-    for r in merged.where("shard >= 0").groupBy("shard").applyInArrow(gather, "n array<long>").collect():
-        total += r["n"]
-    return BigramModel(words, tuple(sizes), tuple(firsts[i] for i in sorted(firsts)), discounts(kinds.tolist()),
-                       discounts(total[:4].tolist()), (int(total[0]), int(total[1]), int(total[2:].sum())))
-
-
-def score_texts(texts: DataFrame, model: BigramModel, keep: dict[str, Column], text: str = "text") -> DataFrame:
+            return grams_of(words.numbers(hashes, known), at, order, v)
+
+        def emit(grams: np.ndarray) -> pa.RecordBatch:
+            hashes, first, counts = summed(gram_hashes(grams), np.ones(len(grams), np.int64))
+            return blocks(shard_of(hashes, shards), grams[first], counts)
+
+        yield from counted(emit, grams)(batches)
+
+    def merge(k: int):
+        """Write a shard of order ``k``; hand on how many n-grams have counts 1 to 4 (field 0), what follows each
+        context (field 1: all, and words with counts 1, 2, more) and the n-grams of the order below (field 2)."""
+
+        def run(key, table):
+            shard = key[0].as_py()
+            grams = joined(table, "keys", np.uint32).reshape(-1, k)
+            hashes, first, counts = summed(gram_hashes(grams), joined(table, "counts", np.uint32).astype(np.int64))
+            grams = grams[first]
+            write_arrays(folder, f"grams{k}-{shard}", hash=hashes, count=_small(counts))
+            kinds = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+            follow = np.column_stack([counts, counts == 1, counts == 2, counts >= 3]).astype(np.int64)
+            context, _, follow = summed(gram_hashes(grams[:, :-1]), follow)
+            out = [(0, blocks(np.array([shard]), kinds[None], np.zeros(1))), (1, blocks(shard_of(context, shards), context, follow))]
+            if k > 1:
+                below, first, ways = summed(gram_hashes(grams[:, 1:]), np.ones(len(grams), np.int64))
+                out.append((2, blocks(shard_of(below, shards), grams[first, 1:], ways)))
+            return pa.concat_tables([pa.Table.from_batches([rows]).append_column("field", pa.array([field] * rows.num_rows, pa.int32()))
+                                     for field, rows in out])
+
+        return run
+
+    def gather(k: int):
+        def run(key, table):
+            shard = key[0].as_py()
+            hashes, _, follow = summed(joined(table, "keys", np.uint64), joined(table, "counts", np.uint32).reshape(-1, 4).astype(np.int64))
+            write_arrays(folder, f"contexts{k}-{shard}", hash=hashes, count=_small(follow))
+            return pa.table({"shard": pa.array([shard], pa.int32())})
+
+        return run
+
+    filled, found = set(), []
+    rows = column.mapInArrow(count_task, BLOCK)
+    for k in range(order, 0, -1):
+        merged = stored(rows.groupBy("shard").applyInArrow(merge(k), f"{BLOCK}, field int"), "ngram-counts")
+        kinds = np.zeros(4, np.int64)
+        for r in merged.where("field = 0").collect():
+            kinds += np.frombuffer(r["keys"], np.int64)
+            filled.add(f"grams{k}-{r['shard']}")
+        contexts = merged.where("field = 1").select("shard", "keys", "counts").groupBy("shard").applyInArrow(gather(k), "shard int")
+        filled.update(f"contexts{k}-{r['shard']}" for r in contexts.collect())
+        found.append(discounts(kinds.tolist()))
+        rows = merged.where("field = 2").select("shard", "keys", "counts")
+    return NgramModel(words, shards, frozenset(filled), tuple(reversed(found)))
+
+
+def score_texts(texts: DataFrame, model: NgramModel, keep: dict[str, Column], text: str = "text") -> DataFrame:
     """Each text's ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities) beside the columns ``keep``."""
     given = texts.select(F.col(f"`{text}`").cast("string").alias("text"), *[c.alias(k) for k, c in keep.items()])
     fields = "n_tokens long, n_known long, base_score double, score double"

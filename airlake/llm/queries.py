@@ -35,9 +35,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_log_probability(spark: SparkSession, root: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of four fifths of them, and under word counts alone."""
+    """Log10 probability of every document under a trigram model of four fifths of them, and under word counts alone."""
     docs = documents(spark, root)
-    model = language_model.train(docs.where(fold(5) != 1))
+    model = language_model.train(docs.where(fold(5) != 1), order=3)
     scored = language_model.score_texts(docs, model, {"doc_id": F.col("doc_id"), "held_out": fold(5) == 1})
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.words.total).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -143,6 +143,20 @@ def test_language_model_prefers_what_it_read(spark, docs):
     assert np.isfinite(empty["score"]).all()
 
 
+def test_language_model_reads_more_than_one_word_back(spark):
+    rows = [("a x b",), ("c x d",)] * 20 + [("a x d e",), ("b a",)]
+    texts = spark.createDataFrame(rows, "text string")
+    asked = spark.createDataFrame([("a x b",), ("c x b",)], "text string")
+    one, two, three = (language_model.train(texts, order=n) for n in (1, 2, 3))
+    likely, unlikely = (r.score for r in language_model.score_texts(asked, three, {}).orderBy(F.desc("score")).collect())
+    assert likely - unlikely > 1
+    for model in (one, two, three):  # after any words, known or not, all words and one unknown share a whole
+        v = model.words.size
+        for before in ([v, v], [0, 1], [v, 2], [v + 1, 3], [4, v + 1]):
+            grams = np.array([[*before, w] for w in [*range(v), v + 1]], np.uint32)[:, 3 - model.order:]
+            assert abs(model.probabilities(grams).sum() - 1) < 1e-9
+
+
 def test_matcher_finds_misspelled_terms():
     matcher = Matcher(["stupid ", "lowei"])
     assert matcher.find("stupid") == (0, 0) and matcher.find("stupyd") == (1, 0) and matcher.find("stupidity") is None
