@@ -85,10 +85,12 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
 
 
 def format_chats(messages: DataFrame, linked: DataFrame) -> DataFrame:
-    """Chats as JSON lines: every message (conv_id, turn, role, text), followed by the sound calls of its turn.
+    """Chats as JSON lines: every message (conv_id, turn, role, text), followed by the calls of its turn.
 
     Sort by conv_id, turn, level and call_id to read a chat; a message has level -1.
+    ``errors`` says what is wrong with a call; it is empty for sound calls and for messages.
     """
     said = messages.select("conv_id", "turn", F.lit(-1).alias("level"), F.lit(None).cast("string").alias("call_id"),
+                           F.array().cast("array<string>").alias("errors"),
                            F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("line"))
-    return said.unionByName(linked.where(F.size("errors") == 0).select("conv_id", "turn", "level", "call_id", "line"))
+    return said.unionByName(linked.select("conv_id", "turn", "level", "call_id", "errors", "line"))

@@ -21,7 +21,7 @@ from airlake.llm.neighbours import nearest
 from airlake.llm.packing import cutting_stock, pack
 from airlake.llm.text import word_count
 from airlake.llm.token_archive import Coder, read_archive, scaled, write_archive
-from airlake.llm.tool_calls import link_calls
+from airlake.llm.tool_calls import format_chats, link_calls
 from airlake.llm.toxicity import Matcher, learn, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string"  # size clashes with names used inside
@@ -211,6 +211,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert out["c"].errors == ["arguments are not JSON", "no result", "waits for itself"] and out[None].errors[0] == "unknown tool"
 
 
+def test_chats_keep_calls_with_errors(spark):
+    # A chat and its calls, made up for the test.
+    messages = spark.createDataFrame([(1, 1, "assistant", "Adding.")], "conv_id long, turn long, role string, text string")
+    linked = spark.createDataFrame([(1, 1, 0, "a", [], "{}"), (1, 1, None, "b", ["no result"], "{}")],
+                                   "conv_id long, turn long, level int, call_id string, errors array<string>, line string")
+    assert {r.call_id: r.errors for r in format_chats(messages, linked).collect()} == {None: [], "a": [], "b": ["no result"]}
+
+
 def test_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
