@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from airlake.llm import language_model
 from airlake.llm.document_join import similar_documents
+from airlake.llm.importance import resample
+from airlake.llm.language_id import identify, learn_profiles
 from airlake.llm.line_dedup import without_repeated_lines
 from airlake.llm.mixing import mix
 from airlake.llm.neighbours import nearest
 from airlake.llm.packing import pack, token_pieces
+from airlake.llm.ranked_search import search
 from airlake.llm.text import word_count
 from airlake.llm.token_archive import read_archive, write_archive
 from airlake.llm.toxicity import learn, score_toxicity
@@ -81,3 +84,25 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth, by inner product."""
     found = nearest(spark.read.parquet(f"{root}/embeddings.parquet"), lambda i: i % 20 == 0, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/benchmark.parquet")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, those most like the benchmark's texts likeliest."""
+    return resample(documents(spark, root), benchmark(spark, root), percent=10, width=1, buckets=10_000, least=20, seed=2024)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    docs = documents(spark, root)
+    profiles = learn_profiles(docs.where(fold(5) != 0))
+    found = docs.select("doc_id", (fold(5) == 0).alias("held_out"), identify(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark text."""
+    return search(documents(spark, root), benchmark(spark, root), k=20)
