@@ -71,7 +71,7 @@ def feature_buckets(terms: Terms, width: int, buckets: int) -> tuple[np.ndarray,
         one = np.zeros(code.max() + 1, np.int64)
         one[code] = at  # a place where each distinct feature stands
         crc = checksums(terms.data, terms.starts[one], terms.starts[one + n] - 1 - terms.starts[one])
-        found.append((text[at], (crc % buckets).astype(np.int64)[code]))
+        found.append((text[at], (crc.astype(np.int64) % buckets)[code]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 

@@ -59,10 +59,11 @@ def letter_runs(column: pa.Array) -> np.ndarray:
         size = len(letters) - n + 1
         number = number[:size] * np.uint64(0x110001) + letters[n - 1:] + np.uint64(1)
         inner = inner[:size]
-        good = ~inner & ~(blank[:size] & blank[n - 1:])
+        good = ~inner if n > 1 else ~blank
         # A run belongs to the text of its last place: the blank before a text's first word is the previous one's.
         out.append(owner[n - 1:][good] | scramble(number[good]) >> np.uint64(64 - BITS))
-        inner = inner | (blank[n - 1:] if n > 1 else False)
+        if n > 1:
+            inner = inner | blank[n - 1:]
     return np.concatenate(out)
 
 
