@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from airlake.plans import jobs, lake_jobs, operator_jobs
+from airlake.plans import jobs, lake_jobs, operator_jobs, reading_jobs
 
-_MODULES = (jobs, lake_jobs, operator_jobs)
+_MODULES = (jobs, lake_jobs, operator_jobs, reading_jobs)
 _HELPERS = {"staged_readings", "table_name", "database_folder"}
 
 

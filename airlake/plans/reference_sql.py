@@ -515,3 +515,86 @@ files AS (
 SELECT file_path, landed_at, lines, newest_reading,
        {_ratio('(epoch_us(landed_at) - epoch_us(newest_reading))::HUGEINT', '3600000000', 2)} AS latency_hours
 FROM files"""
+
+# Current readings: the trusted rows with their landing time, one per key.
+CURATED_CTES = TRUSTED_CTES.replace("AS datetime_local\n    FROM latest", "AS datetime_local,\n           landed_at\n    FROM latest") + """,
+curated AS (
+    SELECT * FROM trusted
+    WHERE location_id IS NOT NULL AND parameter IS NOT NULL AND value IS NOT NULL AND value <> -999
+      AND datetime_utc IS NOT NULL AND datetime_local IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY location_id, parameter, datetime_utc ORDER BY landed_at DESC, value DESC,
+            -- Ties: the remaining columns in order, greatest first, NULL lowest.
+            location_name DESC NULLS LAST, unit DESC NULLS LAST, timezone DESC NULLS LAST, latitude DESC NULLS LAST,
+            longitude DESC NULLS LAST, owner_name DESC NULLS LAST, provider DESC NULLS LAST, datetime_local DESC) = 1
+)"""
+CURATE_READINGS = f"WITH {CURATED_CTES}\nSELECT * FROM curated"
+MEASUREMENT_SYNC = f"""WITH {CURATED_CTES},
+fitting AS (
+    SELECT location_id, parameter, datetime_utc, TRY_CAST(value AS DECIMAL(10, 2)) AS value FROM curated
+)
+SELECT f.location_id, f.parameter, f.datetime_utc, CASE WHEN count(m.id) = 0 THEN 'insert' ELSE 'update' END AS action,
+       f.value, count(m.id) FILTER (m.value IS DISTINCT FROM f.value) AS stale_rows
+FROM fitting f LEFT JOIN measurements m
+  ON m.location_id = f.location_id AND m.parameter = f.parameter AND m.datetime_utc = f.datetime_utc
+WHERE f.value IS NOT NULL
+GROUP BY ALL
+HAVING count(m.id) = 0 OR stale_rows > 0"""
+PM25_EPISODES = f"""WITH {CURATED_CTES},
+hourly AS (
+    SELECT location_id, floor(epoch_us(datetime_utc) / 3600000000)::BIGINT AS hour, {_exact_mean('value')} AS mean
+    FROM curated WHERE parameter = 'pm25' GROUP BY ALL
+),
+high AS (SELECT *, hour - row_number() OVER (PARTITION BY location_id ORDER BY hour) AS run FROM hourly WHERE mean > 15)
+SELECT location_id, to_timestamp(min(hour) * 3600) AS start_hour, to_timestamp(max(hour) * 3600) AS end_hour,
+       count(*) AS hours, avg(mean) AS mean, max(mean) AS peak
+FROM high GROUP BY location_id, run"""
+STATION_DATA_GAPS = _with_trusted("""SELECT location_id, parameter, to_timestamp((before + 1) * 3600) AS gap_start,
+       to_timestamp(hour * 3600) AS gap_end, hour - before - 1 AS missing_hours
+FROM (
+    SELECT *, lag(hour) OVER (PARTITION BY location_id, parameter ORDER BY hour) AS before
+    FROM (SELECT DISTINCT location_id, parameter, floor(epoch_us(datetime_utc) / 3600000000)::BIGINT AS hour FROM trusted
+          WHERE location_id IS NOT NULL AND parameter IS NOT NULL AND datetime_utc IS NOT NULL AND value IS NOT NULL)
+)
+WHERE hour > before + 1""")
+
+
+def _newest(column: str, value: str) -> str:
+    return f"""(SELECT v FROM (SELECT {value} AS v, id, ts, landed_at FROM body) b
+        WHERE b.id = keys.id AND v IS NOT NULL ORDER BY ts DESC NULLS LAST, landed_at DESC, v DESC LIMIT 1) AS {column}"""
+
+
+def _landed_text(c: str) -> str:
+    return f"nullif(trim({c}), '')"
+
+
+def _landed_flag(c: str) -> str:
+    return f"CASE WHEN trim({c}) IN ('true', 'false') THEN trim({c}) = 'true' END"
+
+
+STATION_REGISTRY_REFRESH = f"""WITH {TRUSTED_CTES},
+body AS (
+    SELECT DISTINCT CASE WHEN regexp_full_match(trim(location_id), '{_INTEGER}') THEN TRY_CAST(trim(location_id) AS BIGINT) END AS id,
+           CASE WHEN regexp_full_match(datetimeUtc, '{_UTC}') THEN try_strptime(datetimeUtc, '%Y-%m-%dT%H:%M:%SZ') END AS ts,
+           landed_at, location_name, owner_name, provider, timezone, country_iso, latitude, longitude, isMobile, isMonitor
+    FROM latest WHERE location_id IS DISTINCT FROM 'location_id'
+),
+keys AS (SELECT DISTINCT id FROM body WHERE id IS NOT NULL),
+landed AS (
+    SELECT id, {", ".join(_newest(c, _landed_text(c)) for c in ("location_name", "owner_name", "provider", "timezone", "country_iso"))},
+           {", ".join(_newest(c, f"TRY_CAST(round({_num(c)}, 6) AS DECIMAL(10, 6))") for c in ("latitude", "longitude"))},
+           {_newest("is_mobile", _landed_flag("isMobile"))}, {_newest("is_monitor", _landed_flag("isMonitor"))}
+    FROM keys
+),
+merged AS (
+    SELECT coalesce(s.location_id, d.id) AS location_id, coalesce(d.location_name, s.location_name) AS location_name,
+           coalesce(d.latitude, s.latitude) AS latitude, coalesce(d.longitude, s.longitude) AS longitude,
+           coalesce(s.timezone, d.timezone) AS timezone, coalesce(s.country_iso, d.country_iso) AS country_iso,
+           coalesce(d.owner_name, s.owner_name) AS owner_name, coalesce(d.provider, s.provider) AS provider,
+           coalesce(s.is_mobile, d.is_mobile, false) AS is_mobile, coalesce(s.is_monitor, d.is_monitor, false) AS is_monitor,
+           CASE WHEN s.location_id IS NULL THEN (SELECT max(landed_at) FROM latest) ELSE s.created_at END AS created_at
+    FROM stations s FULL JOIN landed d ON s.location_id = d.id
+)
+SELECT m.*, CASE WHEN s.location_id IS NULL THEN 'new' WHEN (SELECT count(*) FROM (SELECT m.* INTERSECT SELECT s.*)) = 1 THEN 'same'
+                 ELSE 'changed' END AS change
+FROM merged m LEFT JOIN stations s ON s.location_id = m.location_id
+WHERE s.location_id IS NOT NULL OR (m.location_name IS NOT NULL AND m.latitude IS NOT NULL AND m.longitude IS NOT NULL)"""

@@ -2,9 +2,6 @@
 
 * ``history_handler`` keeps a historical Parquet store of raw lines, one
   partition per landing key, where a later upload replaces its key's lines.
-* ``trusted_handler`` cleans only new uploads into a parameter-partitioned
-  trusted zone; rows carry their upload, and ``read_current_trusted`` keeps
-  the rows of surviving uploads.
 * ``MaintainedAggregate`` keeps small per-upload partial aggregates (station
   exceedance, hourly profile) and a merged state that absorbs each batch once,
   so a superseded upload's contribution is withdrawn exactly, late files count
@@ -23,9 +20,9 @@ from airlake.functions.labels import WHO_PM25_LIMIT
 from airlake.functions.numeric import beyond, exact, percent, round_half_up, rounded_ratio
 from airlake.operators.cleaning import TRUSTED_SCALE, clean
 from airlake.operators.profiles import local_hour
-from airlake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA
+from airlake.schema import LANDED_SCHEMA, TRUSTED_SCHEMA
 from airlake.sources.workspace import read_parquet_or_empty
-from airlake.streaming.uploads import LOG_SCHEMA, keep_surviving, log_uploads, logged_uploads, surviving_uploads
+from airlake.streaming.uploads import keep_surviving, log_uploads, logged_uploads, surviving_uploads
 
 PROVENANCE = ("file_path", "landed_at")
 
@@ -70,41 +67,8 @@ def read_history(spark: SparkSession, store: str, schema: StructType) -> DataFra
     return df.select(*[f.name for f in schema.fields])
 
 
-# Trusted zone ---------------------------------------------------------------------------------
-
-
-def trusted_handler(zone: str, log_path: str, stream_name: str):
-    """foreachBatch handler: clean the batch's uploads into the parameter-partitioned zone."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = _batch_key(stream_name, batch_id)
-        rows = clean(batch, keep=PROVENANCE).withColumn("batch", F.lit(key))
-        _dynamic_write(rows, zone, "parameter", "batch")
-        log_uploads(batch, log_path, key)
-
-    return handle
-
-
-_ZONE_SCHEMA = StructType(
-    [f for f in TRUSTED_SCHEMA.fields if f.name != "parameter"]
-    + [
-        StructField("file_path", StringType()),
-        StructField("landed_at", TRUSTED_SCHEMA["datetime_utc"].dataType),
-        StructField("parameter", StringType()),
-        StructField("batch", StringType()),
-    ]
-)
-
-
-def read_current_trusted(spark: SparkSession, zone: str, *log_paths: str) -> DataFrame:
-    """Trusted rows of surviving uploads only, in declared column order (empty before the first batch)."""
-    rows = read_parquet_or_empty(spark, zone, _ZONE_SCHEMA)
-    logs = [read_parquet_or_empty(spark, p, LOG_SCHEMA) for p in log_paths]
-    seen = logs[0]
-    for more in logs[1:]:
-        seen = seen.unionByName(more)
-    survivors = seen.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    return keep_surviving(rows, survivors).select(*TRUSTED_COLUMNS)
+# Cleaned rows with the upload they came from.
+_CLEANED = StructType([*TRUSTED_SCHEMA.fields, *[LANDED_SCHEMA[c] for c in PROVENANCE]])
 
 
 # Maintained aggregates ------------------------------------------------------------------------
@@ -194,7 +158,7 @@ class MaintainedAggregate:
         self.partial = partial
         self.combine = combine
         self.output = output
-        parts = partial(spark.createDataFrame([], _ZONE_SCHEMA).drop("batch"))
+        parts = partial(spark.createDataFrame([], _CLEANED))
         self.partial_schema = StructType([*parts.schema.fields, StructField("batch", StringType())])
         self.state_schema = combine(parts).schema
 

@@ -65,17 +65,6 @@ def test_history_keeps_latest_upload_whatever_the_arrival_order(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
 
 
-def test_trusted_refresh_equals_full_rebuild(spark):
-    base = tempfile.mkdtemp(prefix="airlake-stream-")
-    handler = inc.trusted_handler(f"{base}/zone", f"{base}/log", "raw")
-    for part in (UPLOADS[:3], UPLOADS[3:]):
-        _land(spark, f"{base}/landing", part)
-        _run(spark, base, handler, "trusted")
-    got = inc.read_current_trusted(spark, f"{base}/zone", f"{base}/log")
-    want = clean(_expected_lines(spark))
-    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
-
-
 def test_maintained_aggregates_withdraw_superseded_uploads(spark):
     base = tempfile.mkdtemp(prefix="airlake-stream-")
     exceed = inc.MaintainedAggregate(spark, f"{base}/exceed", inc.station_exceedance_partials,
