@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.operators import hours, sync
+from airlake.operators import forecast, hours, sync
 from airlake.operators.cleaning import drop_header_rows
+from airlake.plans import jobs
 from airlake.plans.zones import curated_readings, landed_lines, trusted_readings
 from airlake.schema import MEASUREMENT_SCHEMA
 from airlake.sources.lines import read_table
@@ -62,3 +63,42 @@ def pm25_episodes(spark: SparkSession, root: str) -> DataFrame:
 def station_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station and parameter, the runs of consecutive hours without a value between its first and last one."""
     return hours.data_gaps(trusted_readings(spark, root))
+
+
+def next_hour_pm25_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of each station's mean PM2.5 one hour ahead, for the last fifth of its hours.
+
+    The model is learned from the hours before and stored in a new folder, as ``model``.
+    """
+    folder = run_folder(spark, "pm25-forecast")
+    forecast.examples(hours.hourly_means(curated_readings(spark, root), "pm25")).write.parquet(f"{folder}/examples")
+    examples = spark.read.parquet(f"{folder}/examples")
+    forecast.learn(examples.where("learning"), f"{folder}/model")
+    found = forecast.forecast(examples.where("NOT learning"), f"{folder}/model")
+    return found.select("location_id", hours.start_of("hour").alias("hour"), F.col("mean").alias("pm25"), "previous", "predicted")
+
+
+def business_questions_report(spark: SparkSession, root: str) -> DataFrame:
+    """The answers to the monitoring team's five questions in one long table, read from the stored trusted zone.
+
+    One row per report row and number: ``section``, ``key``, ``metric``, ``value`` and, for correlations, their
+    strength as ``note``. The answers are stored in a new refined folder.
+    """
+    everything = F.lit("all")
+    questions = {
+        "hourly_ranking": (jobs.hourly_ranking, ["hora"], F.col("hora").cast("string")),
+        "corr_temperature_pm25": (jobs.corr_temperature_pm25, [], everything),
+        "exceedance_summary": (jobs.exceedance_summary, [], everything),
+        "day_night_by_parameter": (jobs.day_night_by_parameter, ["periodo", "parameter"], F.concat("periodo", F.lit(" / "), "parameter")),
+        "corr_humidity_um003": (jobs.corr_humidity_um003, [], everything),
+    }
+    folder = run_folder(spark, "business-questions")
+    for name, (report, keys, key) in questions.items():
+        rows = report(spark, root)
+        numbers = [c for c, kind in rows.dtypes if kind not in ("string", "boolean") and c not in keys]
+        note = F.col("strength") if "strength" in rows.columns else F.lit(None).cast("string")
+        wide = rows.select(F.lit(name).alias("section"), key.alias("key"), note.alias("strength"), *[F.col(c).cast("double").alias(c) for c in numbers])
+        (wide.unpivot(["section", "key", "strength"], numbers, "metric", "value")
+         .select("section", "key", "metric", "value", F.when(F.col("metric") == "r", F.col("strength")).alias("note"))
+         .coalesce(1).write.mode("append").parquet(folder))
+    return spark.read.parquet(folder)

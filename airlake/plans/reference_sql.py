@@ -598,3 +598,16 @@ SELECT m.*, CASE WHEN s.location_id IS NULL THEN 'new' WHEN (SELECT count(*) FRO
                  ELSE 'changed' END AS change
 FROM merged m LEFT JOIN stations s ON s.location_id = m.location_id
 WHERE s.location_id IS NOT NULL OR (m.location_name IS NOT NULL AND m.latitude IS NOT NULL AND m.longitude IS NOT NULL)"""
+
+# Section, its report, the key of a report row, and its numbers.
+_ANSWERS = (
+    ("hourly_ranking", HOURLY_RANKING, "hora::VARCHAR", ("pm25_promedio", "pm25_maximo", "pm25_minimo", "muestras")),
+    ("corr_temperature_pm25", CORR_TEMPERATURE_PM25, "'all'", ("n", "r")),
+    ("exceedance_summary", EXCEEDANCE_SUMMARY, "'all'", ("total_muestras", "superan_oms", "porcentaje_supera")),
+    ("day_night_by_parameter", DAY_NIGHT_BY_PARAMETER, "periodo || ' / ' || parameter", ("valor_promedio", "maximo", "minimo", "muestras")),
+    ("corr_humidity_um003", CORR_HUMIDITY_UM003, "'all'", ("n", "r")),
+)
+BUSINESS_QUESTIONS_REPORT = " UNION ALL ".join(
+    f"SELECT '{section}' AS section, {key} AS key, '{metric}' AS metric, {metric}::DOUBLE AS value,"
+    f" {'strength' if metric == 'r' else 'NULL::VARCHAR'} AS note FROM ({sql})"
+    for section, sql, key, metrics in _ANSWERS for metric in metrics)

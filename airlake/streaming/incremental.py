@@ -1,7 +1,5 @@
 """Incremental jobs over streams of landed uploads.
 
-* ``history_handler`` keeps a historical Parquet store of raw lines, one
-  partition per landing key, where a later upload replaces its key's lines.
 * ``MaintainedAggregate`` keeps small per-upload partial aggregates (station
   exceedance, hourly profile) and a merged state that absorbs each batch once,
   so a superseded upload's contribution is withdrawn exactly, late files count
@@ -22,7 +20,7 @@ from airlake.operators.cleaning import TRUSTED_SCALE, clean
 from airlake.operators.profiles import local_hour
 from airlake.schema import LANDED_SCHEMA, TRUSTED_SCHEMA
 from airlake.sources.workspace import read_parquet_or_empty
-from airlake.streaming.uploads import keep_surviving, log_uploads, logged_uploads, surviving_uploads
+from airlake.streaming.uploads import keep_surviving, log_uploads, logged_uploads
 
 PROVENANCE = ("file_path", "landed_at")
 
@@ -40,33 +38,6 @@ def _dynamic_write(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-# Historical store -----------------------------------------------------------------------------
-
-
-def history_handler(store: str, log_path: str, stream_name: str = "raw"):
-    """foreachBatch handler: replace each landing key's lines in ``store`` by its newest upload."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Log first, then keep only uploads that are the newest of their key over every batch so far:
-        # an older upload arriving after a newer one is never written over it.
-        batch.persist()
-        try:
-            log_uploads(batch, log_path, _batch_key(stream_name, batch_id))
-            lines = keep_surviving(batch, surviving_uploads(batch.sparkSession, log_path))
-            _dynamic_write(lines, store, "file_path")
-        finally:
-            batch.unpersist()
-
-    return handle
-
-
-def read_history(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """The historical store's lines; ``file_path`` comes from the partition directories."""
-    fields = [f for f in schema.fields if f.name != "file_path"] + [StructField("file_path", StringType())]
-    df = read_parquet_or_empty(spark, store, StructType(fields))
-    return df.select(*[f.name for f in schema.fields])
-
-
 # Cleaned rows with the upload they came from.
 _CLEANED = StructType([*TRUSTED_SCHEMA.fields, *[LANDED_SCHEMA[c] for c in PROVENANCE]])
 

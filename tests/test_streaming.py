@@ -12,6 +12,7 @@ from airlake.operators.limits import station_exceedance
 from airlake.operators.profiles import hourly_profile
 from airlake.schema import LANDED_SCHEMA
 from airlake.streaming import incremental as inc
+from airlake.streaming.upload_zones import history_store
 from airlake.streaming.uploads import run_available, upload_stream
 from tests.fixtures import line, lines_frame
 
@@ -54,13 +55,14 @@ def _run(spark, base, handler, name):
 def test_history_keeps_latest_upload_whatever_the_arrival_order(spark):
     base = tempfile.mkdtemp(prefix="airlake-stream-")
     order = [UPLOADS[2], UPLOADS[5], UPLOADS[0]], [UPLOADS[3], UPLOADS[1], UPLOADS[4]]
-    handler = inc.history_handler(f"{base}/history", f"{base}/log")
+    store = history_store(spark, f"{base}/history")
+    handler = store.handler("raw")
     for part in order:
         _land(spark, f"{base}/landing", part)
         _run(spark, base, handler, "history")
     # A run with nothing new changes nothing.
     _run(spark, base, handler, "history")
-    got = inc.read_history(spark, f"{base}/history", LANDED_SCHEMA)
+    got = store.read()
     want = _expected_lines(spark)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
 
@@ -98,7 +100,8 @@ def test_history_from_the_dated_csv_landing_zone(spark):
     first = _upload("landing/airq/csv/2025/01/08/a.csv", T0, ["10", "20"])
     again = _upload("landing/airq/csv/2025/01/08/a.csv", T0 + dt.timedelta(hours=1), ["30"])
     other = _upload("landing/airq/csv/2025/01/08/b.csv", T0, ["40", "41"], station="2")
-    handler = inc.history_handler(f"{base}/history", f"{base}/log")
+    store = history_store(spark, f"{base}/history")
+    handler = store.handler("raw")
 
     def run():
         stream = landed_csv_stream(spark, landing, files_per_batch=1)
@@ -110,7 +113,7 @@ def test_history_from_the_dated_csv_landing_zone(spark):
     land_raw(lines_frame(spark, again), landing, RAW_COLUMNS)
     run()
     run()
-    got = inc.read_history(spark, f"{base}/history", LANDED_SCHEMA).collect()
+    got = store.read().collect()
     by_key = {}
     for r in got:
         by_key.setdefault(r.file_path, []).append(r.value)
