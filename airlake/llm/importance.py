@@ -126,7 +126,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, width: int =
     noise = F.floor(-1000 * F.log(-F.log(uniform)))
     scored = rows.mapInArrow(weigh, "doc_id long, n_terms long, n_features long, weight long").select(
         "doc_id", "n_features", "weight", (F.col("weight") + noise).alias("score"), (F.col("n_terms") >= least).alias("eligible"))
-    return ranked(scored, percent)
+    return ranked(stored(scored, "importance-scores"), percent)  # else finding the ranges of scores would read all texts once more
 
 
 def ranked(scored: DataFrame, percent: int) -> DataFrame:
