@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlake.llm.storage import stored
+
 # Labelled documents that the lexicon and its weights are learned from, at most about so many.
 LABELLED = 20_000
 SHORTEST, LONGEST = 4, 12  # letters of a term
@@ -193,6 +195,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic:
         return ToxicityModel((), {}, (0.0,) * STEPS)
+    rows = stored(rows.select("text", "toxic"), "labelled-texts")  # read by every pass below
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = Counter(), Counter()
