@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from airlake.operators import forecast, hours, sync
 from airlake.operators.cleaning import clean
-from airlake.operators.curation import CURATED_SCHEMA, curate, read_curated
+from airlake.operators.curation import CURATED_SCHEMA, curate, newest_readings, read_curated
 from airlake.schema import MEASUREMENT_SCHEMA, STATION_SCHEMA, TRUSTED_SCHEMA
 from tests.compare import spark_rows
 from tests.fixtures import LANDED_AT, line, lines_frame
+from tests.plans import plan_text
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 1, 31, 20, tzinfo=UTC)
@@ -53,6 +54,11 @@ def test_curation_accounts_for_every_row(spark, tmp_path):
     assert tuple(spark.read.parquet(f"{tmp_path}/zone/report").first()) == counts
 
 
+def test_tasks_thin_out_repeated_keys_before_the_shuffle(spark):
+    plan = plan_text(newest_readings(readings(spark, [reading(1, "pm25", T0, 1.0)]))).split("\n\n")[0]
+    assert plan.count("WindowGroupLimit") == 2 and plan.rindex("WindowGroupLimit") > plan.index("Exchange")
+
+
 # Runs of hours --------------------------------------------------------------------------------
 
 
