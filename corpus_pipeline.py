@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.document_join import similar_documents
@@ -31,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less likely than TOXIC to be abusive, by the labels beside them."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = learn(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC).drop("toxicity")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return score_toxicity(rows, model).where(F.col("toxicity") < TOXIC).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +42,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest doc_id."""
-    groups = similar_documents(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    same = Window.partitionBy("doc_id").orderBy("text", "source", "lang")
-    one = docs.join(first, "doc_id", "left_semi").withColumn("place", F.row_number().over(same)).where("place = 1").drop("place")
-    return one.unionByName(docs.where("doc_id IS NULL"))
+    """One document of each group of near duplicates: that with the smallest doc_id, NULL last.
+
+    Rows are told apart by what they hold, not by doc_id: different texts that share one both stay, and copies
+    without one go. Documents without words stay, but for repeated rows.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("id"), "doc_id", "text")
+    groups = similar_documents(rows, key="id").select(F.col("doc_id").alias("id"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    first = groups.join(rows.select("id", "doc_id"), "id").groupBy("component_id").agg(F.min_by("id", order).alias("id")).select("id")
+    return rows.join(first, "id", "left_semi").dropDuplicates(["id", "text"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
