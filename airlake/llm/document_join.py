@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm.hashing import scramble, word_hashes
 from airlake.llm.set_join import CELLS, comparable, components, overlap_needed, similar
-from airlake.llm.storage import stored
+from airlake.llm.storage import stored, stored_alone
 
 WORDS, PERCENT = 5, 80
 # Most prefix tokens that a document may ask its partners to share, and what verifying
@@ -106,7 +106,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     or more. A document without words links with nothing. Rows that repeat a
     doc_id share its component; a NULL doc_id has none of its own.
     """
-    sets = stored(shingle_sets(docs, words, percent, text, key), "shingle-sets")
+    return stored_alone(lambda: _groups(shingle_sets(docs, words, percent, text, key), percent), "document-groups")
+
+
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """The groups of shingle sets; reads tables that it stores on the way."""
+    sets = stored(sets, "shingle-sets")
     # Copies of one set are one class, known by its smallest doc_id.
     classes = stored(sets.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("id")), "classes")
     named = sets.select(F.col("doc_id").alias("id"), "tokens", "n")
@@ -122,8 +127,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     # joins most groups without meeting all pairs.
     ends = (postings.select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end")
             .groupBy("id", "end").count().groupBy("id").agg(F.max_by("end", F.struct("count", "end")).alias("end")))
-    stars = stored(similar(ends.select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct(), named, percent), "stars")
-    groups = components(stars)
+    ends = ends.select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct()
+    stars = stored_alone(lambda: similar(ends, named, percent), "stars")
+    groups = stored_alone(lambda: components(stars), "groups")
 
     # What is left: pairs of different groups that share as many prefix tokens as the less demanding asks for.
     grouped = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -139,8 +145,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
                     & comparable(F.col("x.n"), F.col("y.n"), percent) & (differ <= allowed))
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
              .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked"))
-    links = stars.union(similar(pairs.select("a", "b"), named, percent))
-    found = components(links)
+    found = components(stars.union(similar(pairs.select("a", "b"), named, percent)))
     by_class = classes.join(found, "id", "left").select("set", "n", F.coalesce("component", "id").alias("component"))
     return (sets.select("doc_id", "n", "set").join(by_class, ["set", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.llm.set_join import CELLS, comparable, overlap_needed, similar
-from airlake.llm.storage import stored
+from airlake.llm.storage import stored, stored_alone
 from airlake.llm.text import whole, words
 from airlake.operators.sizing import BROADCAST_ROWS, small_side
 
@@ -86,8 +86,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", per
                .withColumn("earlier", F.array(F.first(own).over(same), *[F.lag(own, k).over(same) for k in range(1, BEFORE + 1)]))
                .select("id", "n", "parity", F.explode("earlier").alias("first"))
                .where((F.col("first.id") < F.col("id")) & possible(F.col("n"), F.col("first.n"), F.col("parity"), F.col("first.parity"))))
-    found = stored(similar(leading.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(), sets, percent)
-                   .select(F.col("a").alias("id")).distinct(), "repeats")
+    leading = leading.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
+    found = stored_alone(lambda: similar(leading, sets, percent).select(F.col("a").alias("id")).distinct(), "repeats")
 
     postings = ["id", "n", "parity", F.posexplode("prefix").alias("place", "token")]
     x = prefixes.join(small_side(found), "id", "left_anti").select(*postings).alias("x")
@@ -106,8 +106,8 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
 
     A document of which nothing is left keeps an empty text; NULL stays NULL.
     """
-    gone = stored(repeated_lines(docs, text, key, percent, least, least_characters).select("id.*").groupBy("key", "version")
-                  .agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    gone = stored_alone(lambda: repeated_lines(docs, text, key, percent, least, least_characters).select("id.*").groupBy("key", "version")
+                        .agg(F.collect_set("line").alias("gone")), "repeated-lines")
     if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS:
         gone = F.broadcast(gone)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))

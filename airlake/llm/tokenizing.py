@@ -46,7 +46,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [t.content for t in added]
+        self._any_case = any(t.normalized for t in added)  # those are looked for after the text is normalized
         self._known: dict[str, bytes] = {}
 
     def _learn(self, new: set[str]) -> None:
@@ -63,9 +65,17 @@ class Encoder:
         for unit, (stem, tail) in cut.items():
             known[unit] = known[stem] + known[tail]
 
+    def _holds_added(self, text: str) -> bool:
+        """Whether the text may hold the string of an added token, such as the end of a text."""
+        lower = text.lower() if self._any_case else ""
+        return any(t in text or t.lower() in lower for t in self._added)
+
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """Ids of the whole text (NULL: empty), then ``end``."""
-        own = units(text or "")
+        text = text or ""
+        if self._holds_added(text):  # one id stands for such a token, wherever it is: no word of its own
+            return np.array([*self._tokenizer.encode(text, add_special_tokens=False).ids, end], np.uint32)
+        own = units(text)
         new = {u for u in own if u not in self._known}
         if new:
             if len(self._known) + len(new) > REMEMBERED:

@@ -54,6 +54,21 @@ def test_near_duplicates_share_a_component(docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_inner_tables_go_and_the_result_stays(spark):
+    from airlake.llm.storage import stored, stored_alone
+
+    inner = []
+
+    def build():
+        inner.append(stored(spark.range(5), "inner"))
+        return inner[0].where("id > 2")
+
+    out = stored_alone(build, "result")
+    assert sorted(r.id for r in out.collect()) == [3, 4]
+    path = inner[0].inputFiles()[0].rsplit("/", 1)[0]
+    assert spark.read.schema("id long").parquet(path).count() == 0
+
+
 def test_later_repeats_of_lines_go(spark):
     line, near = "alpha beta gamma delta epsilon zeta eta theta iota kappa", "alpha beta gamma delta epsilon zeta eta theta iota other"
     rows = [(1, f"{line}\nshort line\nshort line"), (2, f"new words stand here alone today\n{near}"), (3, line), (4, None)]
@@ -225,10 +240,9 @@ def test_encoder_equals_the_library():
     from airlake.llm.tokenizing import encoder, read_tokenizer
 
     # Odd texts made up for the test: runs of white space, quotes, marks, NUL and special tokens' strings.
-    texts = ["", " ", "a  b", " a\t \tb", "\n\n\nx", "it's 'tis x' y's, z'.", "ab12.5!! ('q')", "é. ó!", "<|endoftext|>. b", "a\0b c", "ΑΣ. ½!"]
+    texts = ["", " ", "a  b", " a\t \tb", "\n\n\nx", "it's 'tis x' y's, z'.", "ab12.5!! ('q')", "é. ó!", "<|endoftext|>. b", "a <|endoftext|> b", "x<|EndOfText|>", "a\0b c", "ΑΣ. ½!"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = f"{os.environ['TOKENIZER_DIR']}/{name}"
         library = Tokenizer.from_file(path)
-        library.encode_special_tokens = True
         for text in texts:
             assert encoder(read_tokenizer(path)).encode(text, 7).tolist() == [*library.encode(text, add_special_tokens=False).ids, 7]
