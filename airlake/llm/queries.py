@@ -13,7 +13,7 @@ from airlake.llm.importance import resample
 from airlake.llm.language_id import identify, learn_profiles
 from airlake.llm.line_dedup import without_repeated_lines
 from airlake.llm.mixing import mix
-from airlake.llm.neighbours import nearest
+from airlake.llm.neighbour_graph import nearest_by_graph
 from airlake.llm.packing import pack, token_pieces
 from airlake.llm.ranked_search import search
 from airlake.llm.text import word_count
@@ -82,7 +82,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth, by inner product."""
-    found = nearest(spark.read.parquet(f"{root}/embeddings.parquet"), lambda i: i % 20 == 0, k=20)
+    found = nearest_by_graph(spark.read.parquet(f"{root}/embeddings.parquet"), lambda i: i % 20 == 0, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 

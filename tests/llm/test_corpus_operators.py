@@ -17,6 +17,7 @@ from airlake.llm.fingerprints import containment, fingerprint, likeness, sketch
 from airlake.llm.hashing import word_hashes
 from airlake.llm.line_dedup import without_repeated_lines
 from airlake.llm.mixing import apportion, mix, mixed_documents, target_sizes
+from airlake.llm.neighbour_graph import nearest_by_graph
 from airlake.llm.neighbours import nearest
 from airlake.llm.packing import cutting_stock, pack
 from airlake.llm.text import word_count
@@ -214,6 +215,27 @@ def test_nearest_holds_beside_long_and_clustered_vectors(spark):
         assert own.sort_values("rank")["id"].tolist() == np.lexsort((np.arange(len(v)), -score))[:20].tolist()
 
 
+def test_graph_search_finds_most_of_the_nearest(spark):
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(5000, 12))
+    v[:1700] = v[0] + 0.01 * v[:1700]  # a tight cluster of a third of the rows
+    v[1700] *= 10_000
+    v[2000:2100] = v[2000]
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(9000, None), (9100, [0.0] * 12), (9200, [float("nan")] * 12), (9300, [1.0])]
+    got = nearest_by_graph(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda i: i % 100 == 0, 20).toPandas()
+    assert len(got) == 50 * 20
+    found = 0
+    for q, own in got.groupby("query_id"):
+        score = (v * v[q]).sum(axis=1)
+        assert np.allclose(own["score"], score[own["id"]], rtol=1e-12) and q not in set(own["id"])
+        assert own.sort_values("rank")["id"].tolist() == own.sort_values(["score", "id"], ascending=[False, True])["id"].tolist()
+        score[q] = -np.inf
+        found += len({*np.lexsort((np.arange(len(v)), -score))[:20]} & {*own["id"]})
+    assert found >= 0.9 * len(got)
+    few = spark.createDataFrame(rows[:3] + rows[-4:], "vec_id long, embedding array<double>")
+    assert len(nearest_by_graph(few, lambda i: i == 0, 20).collect()) == 2 and nearest_by_graph(few.limit(0), lambda i: i == 0, 20).count() == 0
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame(
         [(1, 1, "b", "add", '{"y": 2, "x": 1}', ["a"]), (1, 1, "a", "add", '{"x": "1"}', None), (1, 2, "c", "add", "{", ["c"]), (1, 2, None, "none", "{}", None)],
