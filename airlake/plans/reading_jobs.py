@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.operators import forecast, hours, sync
+from airlake.operators import estimate, forecast, history, hours, neighbourhood, sync
 from airlake.operators.cleaning import drop_header_rows
 from airlake.plans import jobs
 from airlake.plans.zones import curated_readings, landed_lines, trusted_readings
@@ -78,6 +78,33 @@ def next_hour_pm25_forecast(spark: SparkSession, root: str) -> DataFrame:
     return found.select("location_id", hours.start_of("hour").alias("hour"), F.col("mean").alias("pm25"), "previous", "predicted")
 
 
+def estimate_missing_pm25(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates of PM2.5 for station hours without it, and for every tenth hour with it to show how good they are.
+
+    The values of those tenth hours are hidden from the model.
+    """
+    folder = run_folder(spark, "pm25-estimates")
+    estimate.station_hours(curated_readings(spark, root)).write.parquet(folder)
+    known = spark.read.parquet(folder)
+    found = estimate.estimate_missing(known, F.col("pm25").isNotNull() & (F.pmod("hour", F.lit(10)) == 0))
+    return found.select("location_id", hours.start_of("hour").alias("hour"), "pm25", "estimate")
+
+
+def sensor_cross_check(spark: SparkSession, root: str) -> DataFrame:
+    """How each station's hourly PM2.5 differs from the median of its neighbours within 25 km."""
+    folder = run_folder(spark, "hourly-pm25")
+    hours.hourly_means(curated_readings(spark, root), "pm25").write.parquet(folder)
+    return neighbourhood.cross_check(spark.read.parquet(folder), neighbourhood.neighbours(jobs.station_dimension(spark, root)))
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's past names, places and owners with the time each was valid, as written to a new folder."""
+    found = history.station_history(drop_header_rows(landed_lines(spark, root)))
+    folder = run_folder(spark, "station-history")
+    found.write.parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
+
+
 def business_questions_report(spark: SparkSession, root: str) -> DataFrame:
     """The answers to the monitoring team's five questions in one long table, read from the stored trusted zone.
 

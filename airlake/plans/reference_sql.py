@@ -517,7 +517,8 @@ SELECT file_path, landed_at, lines, newest_reading,
 FROM files"""
 
 # Current readings: the trusted rows with their landing time, one per key.
-CURATED_CTES = TRUSTED_CTES.replace("AS datetime_local\n    FROM latest", "AS datetime_local,\n           landed_at\n    FROM latest") + """,
+LANDED_CTES = TRUSTED_CTES.replace("AS datetime_local\n    FROM latest", "AS datetime_local,\n           landed_at\n    FROM latest")
+CURATED_CTES = LANDED_CTES + """,
 curated AS (
     SELECT * FROM trusted
     WHERE location_id IS NOT NULL AND parameter IS NOT NULL AND value IS NOT NULL AND value <> -999
@@ -599,6 +600,46 @@ SELECT m.*, CASE WHEN s.location_id IS NULL THEN 'new' WHEN (SELECT count(*) FRO
 FROM merged m LEFT JOIN stations s ON s.location_id = m.location_id
 WHERE s.location_id IS NOT NULL OR (m.location_name IS NOT NULL AND m.latitude IS NOT NULL AND m.longitude IS NOT NULL)"""
 
+STATION_HISTORY = f"""WITH {LANDED_CTES},
+body AS (
+    SELECT location_id AS id, datetime_utc AS ts, landed_at, location_name, timezone, owner_name, provider,
+           TRY_CAST(round(latitude, 6) AS DECIMAL(10, 6)) AS latitude, TRY_CAST(round(longitude, 6) AS DECIMAL(10, 6)) AS longitude
+    FROM trusted
+    WHERE location_id IS NOT NULL AND datetime_utc IS NOT NULL
+),
+details AS (
+    SELECT id, ts, max(location_name) AS location_name, max(latitude) AS latitude, max(longitude) AS longitude,
+           max(timezone) AS timezone, max(owner_name) AS owner_name, max(provider) AS provider
+    FROM body b WHERE landed_at = (SELECT max(landed_at) FROM body o WHERE o.id = b.id AND o.ts = b.ts) GROUP BY ALL
+),
+changes AS (
+    SELECT * FROM details WINDOW w AS (PARTITION BY id ORDER BY ts)
+    QUALIFY row_number() OVER w = 1 OR (lag(location_name) OVER w, lag(latitude) OVER w, lag(longitude) OVER w, lag(timezone) OVER w,
+            lag(owner_name) OVER w, lag(provider) OVER w) IS DISTINCT FROM (location_name, latitude, longitude, timezone, owner_name, provider)
+)
+SELECT id AS location_id, location_name, latitude, longitude, timezone, owner_name, provider, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY id ORDER BY ts) AS valid_to
+FROM changes"""
+SENSOR_CROSS_CHECK = f"""WITH {CURATED_CTES},
+hourly AS (
+    SELECT location_id, floor(epoch_us(datetime_utc) / 3600000000)::BIGINT AS hour, {_exact_mean('value')} AS mean
+    FROM curated WHERE parameter = 'pm25' GROUP BY ALL
+),
+places AS (SELECT location_id, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon FROM ({STATION_DIMENSION})
+           WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+near AS (
+    SELECT a.location_id, b.location_id AS neighbour FROM places a JOIN places b ON a.location_id <> b.location_id
+    WHERE 2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+              + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) <= 25
+),
+met AS (SELECT h.*, n.neighbour, o.mean AS other FROM hourly h JOIN near n USING (location_id)
+        JOIN hourly o ON o.location_id = n.neighbour AND o.hour = h.hour),
+compared AS (SELECT location_id, hour, mean, median(other) AS reference FROM met GROUP BY ALL)
+SELECT s.location_id, (SELECT count(DISTINCT neighbour) FROM met m WHERE m.location_id = s.location_id) AS neighbours,
+       count(c.hour) AS hours, avg(c.mean - c.reference) AS bias,
+       CASE WHEN min(c.mean) < max(c.mean) AND min(c.reference) < max(c.reference) THEN corr(c.mean, c.reference) END AS r
+FROM (SELECT DISTINCT location_id FROM hourly) s LEFT JOIN compared c USING (location_id) GROUP BY s.location_id"""
+
 # Section, its report, the key of a report row, and its numbers.
 _ANSWERS = (
     ("hourly_ranking", HOURLY_RANKING, "hora::VARCHAR", ("pm25_promedio", "pm25_maximo", "pm25_minimo", "muestras")),
