@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -50,6 +51,25 @@ def test_cross_check_compares_with_the_median_of_neighbours(spark):
     assert (found[4].neighbours, found[4].hours, found[4].bias, found[4].r) == (0, 0, None, None)
 
 
+def test_cross_check_does_not_shuffle_a_mean_for_every_neighbour(spark):
+    # Made up for the test: 60 stations, all neighbours of each other, over hours before and after 1970.
+    rng = random.Random(7)
+    rows = [(s, h, round(rng.uniform(1, 60), 1)) for s in range(60) for h in range(-400, 400) if rng.random() < 0.5]
+    means = spark.createDataFrame(rows, "location_id long, hour long, mean double")
+    near = spark.createDataFrame([(a, b) for a in range(60) for b in range(60) if a != b], "location_id long, neighbour long")
+    found = {r.location_id: r for r in cross_check(means, near).collect()}
+    by_hour = {}
+    for s, h, m in rows:
+        by_hour.setdefault(h, {})[s] = m
+    for s in (0, 31):
+        differences = [at[s] - statistics.median(m for o, m in at.items() if o != s) for at in by_hour.values() if s in at and len(at) > 1]
+        assert (found[s].neighbours, found[s].hours) == (59, len(differences))
+        assert found[s].bias == pytest.approx(sum(differences) / len(differences))
+    plan = cross_check(means, near)._jdf.queryExecution().optimizedPlan().toString()
+    joined = [line for line in plan.splitlines() if "Join" in line and "hour" in line]
+    assert not joined, "means are joined with their neighbours' hour by hour"
+
+
 def test_estimates_do_not_use_hidden_values(spark):
     rng = random.Random(4)
     rows = []
