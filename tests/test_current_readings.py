@@ -54,6 +54,19 @@ def test_curation_accounts_for_every_row(spark, tmp_path):
     assert tuple(spark.read.parquet(f"{tmp_path}/zone/report").first()) == counts
 
 
+def test_curation_reads_and_cleans_every_row_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = readings(spark, [reading(1, "pm25", T0 + i * HOUR, 1.0 if i % 2 else None) for i in range(10)])
+    assert curate(rows.mapInArrow(counted, rows.schema), str(tmp_path / "zone")) == (10, 5, 0, 5)
+    assert seen.value == 10
+
+
 def test_tasks_thin_out_repeated_keys_before_the_shuffle(spark):
     plan = plan_text(newest_readings(readings(spark, [reading(1, "pm25", T0, 1.0)]))).split("\n\n")[0]
     assert plan.count("WindowGroupLimit") == 2 and plan.rindex("WindowGroupLimit") > plan.index("Exchange")
