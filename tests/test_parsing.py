@@ -39,6 +39,7 @@ def test_parse_number(spark, text, want):
     ("2025-01-01T07:43", None),
     ("2025-01-01T07:43:20", None),
     ("2025-01-01T24:00:00Z", None),
+    ("2025-01-01T05:00:00Z\n", None),
     (None, None),
 ])
 def test_parse_utc_is_an_instant_whatever_the_session_zone(spark, text, want):
