@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from airlake.llm.packing import cutting_stock, pack
 from airlake.llm.text import word_count
 from airlake.llm.token_archive import Coder, read_archive, scaled, write_archive
 from airlake.llm.tool_calls import format_chats, link_calls
-from airlake.llm.toxicity import Matcher, learn, score_toxicity
+from airlake.llm.toxicity import Matcher, counted_terms, learn, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string"  # size clashes with names used inside
 
@@ -180,6 +181,16 @@ def test_matcher_finds_misspelled_terms():
     assert [q for *_, q in matcher.hits_in('you stupid thing. He called it "a stupid idea" twice')] == [False, True]
 
 
+def test_term_counts_are_handed_on_before_they_fill_memory():
+    texts = [(f"common word{i} other{i}", i % 2) for i in range(200)]  # made up for the test
+    batches = list(counted_terms(iter(texts), held=50))
+    assert max(b.num_rows for b in batches) < 100
+    total = Counter()
+    for row in (r for b in batches for r in b.to_pylist()):
+        total[row["term"]] += row["toxic"] + 1000 * row["clean"]
+    assert total["common"] == 100 + 1000 * 100 and total["word7 "] == 1 and total["word8 "] == 1000
+
+
 def test_toxicity_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 20) + (" nasty " + sentence(rng, 3) + " horrid" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
